@@ -58,7 +58,8 @@ def sample_by_station(trips: DataFrame, fraction: float = 0.01, seed: int = 17)
     The draw is a hash of (seed, trip_id, station) mapped to [0, 1), so the
     same seed gives the same sample whatever the partitioning.
     """
-    u = (F.xxhash64(F.lit(seed), "trip_id", "start_station_name") & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    bits = F.xxhash64(F.lit(seed), "trip_id", "start_station_name").bitwiseAND(F.lit((1 << 53) - 1))
+    u = bits / F.lit(float(1 << 53))
     return trips.filter(F.col("start_station_name").isNotNull() & (u < F.lit(fraction))).select(
         "trip_id", F.col("start_station_name").alias("station")
     )

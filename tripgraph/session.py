@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+_RUN = uuid.uuid4().hex
+_SERIAL = itertools.count()
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names.
@@ -32,6 +38,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and return it with a short plan."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the checkpoint folder and read it back.
+
+    The returned frame has a one-node plan and statistics taken from the
+    written files. ``Dataset.checkpoint`` would keep the statistics of the
+    original plan, and join size estimates multiply, so in an iterative job
+    they grow round after round until planning itself stalls. Each call
+    writes a new folder; folders are never reused within a run.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tripgraph-{_RUN}/{next(_SERIAL):06d}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
