@@ -48,7 +48,7 @@ UNION ALL SELECT 'zero_coordinates', count(*) FILTER (WHERE start_station_latitu
                                                    OR stop_station_latitude = 0 OR stop_station_longitude = 0) FROM r
 UNION ALL SELECT 'unknown_station', count(*) FILTER (WHERE (start_station_id IS NOT NULL AND NOT s_known)
                                                   OR (stop_station_id IS NOT NULL AND NOT t_known)) FROM r
-UNION ALL SELECT 'repeated_row', CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM rides GROUP BY ALL)
+UNION ALL SELECT 'repeated_row', CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM (SELECT *, count(*) AS n FROM rides GROUP BY ALL)
 UNION ALL SELECT 'resent_trip', count(*) FROM (SELECT trip_id FROM rides GROUP BY trip_id HAVING count(*) > 1)"""
 
 # Jobs whose result SQL can state exactly, by job name.

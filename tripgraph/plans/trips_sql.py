@@ -116,7 +116,7 @@ FROM seq WHERE bike_id = 35143"""
 TRIP_SUCCESSORS_SQL = f"""WITH {SEQUENCED},
 nxt AS (
   SELECT trip_id, bike_id, list_filter([lead(trip_id, 1) OVER w, lead(trip_id, 2) OVER w,
-                                         lead(trip_id, 3) OVER w, lead(trip_id, 4) OVER w], x -> x IS NOT NULL) AS next_trip_ids
+                                         lead(trip_id, 3) OVER w, lead(trip_id, 4) OVER w], lambda x: x IS NOT NULL) AS next_trip_ids
   FROM seq WINDOW w AS (PARTITION BY bike_id ORDER BY seq)
 )
 SELECT trip_id, bike_id, next_trip_ids FROM nxt"""
@@ -227,14 +227,14 @@ FROM ends WHERE station IS NOT NULL AND day IS NOT NULL GROUP BY ALL"""
 
 STATION_OCCUPANCY_SWING_SQL = f"""WITH {CURATED},
 ev AS (
-  SELECT start_station_name AS station, {readable('start_time')} AS at, 1 AS kind, -1 AS delta, trip_id FROM trips
+  SELECT start_station_name AS station, {readable('start_time')} AS ts, 1 AS kind, -1 AS delta, trip_id FROM trips
   UNION ALL
   SELECT stop_station_name, {readable('stop_time')}, 0, 1, trip_id FROM trips
 ),
 walk AS (
-  SELECT station, CAST(at AS DATE) AS day,
-         sum(delta) OVER (PARTITION BY station, CAST(at AS DATE) ORDER BY at, kind, trip_id ROWS UNBOUNDED PRECEDING) AS run
-  FROM ev WHERE station IS NOT NULL AND at IS NOT NULL
+  SELECT station, CAST(ts AS DATE) AS day,
+         sum(delta) OVER (PARTITION BY station, CAST(ts AS DATE) ORDER BY ts, kind, trip_id ROWS UNBOUNDED PRECEDING) AS run
+  FROM ev WHERE station IS NOT NULL AND ts IS NOT NULL
 )
 SELECT station, day, CAST(greatest(0, max(run)) AS BIGINT) AS max_balance, CAST(least(0, min(run)) AS BIGINT) AS min_balance
 FROM walk GROUP BY ALL"""
