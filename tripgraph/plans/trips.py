@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgraph.operators import approx, graph, ranking, reports, sequences, usage
+from tripgraph.operators import approx, graph, models, ranking, reports, sequences, usage
 from tripgraph.operators.components import connected_components
 from tripgraph.operators.curate import latest_trips
 from tripgraph.operators.paths import shortest_paths
@@ -271,3 +271,33 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_trips_by_station(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A one-percent Bernoulli sample of trips within every start station."""
     return approx.sample_by_station(curated(spark, data_dir, ["start_station_name"]), fraction, seed)
+
+
+MODEL_COLUMNS = [
+    "start_time",
+    "trip_duration",
+    "start_station_id",
+    "stop_station_id",
+    "start_station_latitude",
+    "start_station_longitude",
+    "stop_station_latitude",
+    "stop_station_longitude",
+    "user_type",
+    "birth_year",
+    "gender",
+]
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted duration of held-out trips from what is known when they start."""
+    return models.predict_durations(curated(spark, data_dir, MODEL_COLUMNS))
+
+
+def user_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted probability that a held-out trip was ridden by a casual customer."""
+    return models.predict_customers(curated(spark, data_dir, MODEL_COLUMNS))
+
+
+def station_demand_forecast(spark: SparkSession, data_dir: str, train_until: str = "2031-07-25 00:00:00") -> DataFrame:
+    """Hourly departures per station for the week after ``train_until``."""
+    return models.forecast_hourly_departures(curated(spark, data_dir, ["start_station_id", "start_time"]), train_until)
