@@ -13,13 +13,15 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgraph.functions.times import readable_time
 from tripgraph.operators.usage import haversine_km
 
-HELD_OUT = F.col("trip_id") % 10 == 0
+def held_out() -> Column:
+    """Trips kept out of training and scored: ``trip_id % 10 == 0``."""
+    return F.col("trip_id") % 10 == 0
 
 
 def _start_features(trips: DataFrame) -> DataFrame:
@@ -78,8 +80,8 @@ def predict_durations(trips: DataFrame) -> DataFrame:
             LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0),
         ]
     )
-    model = pipeline.fit(data.filter(~HELD_OUT))
-    scored = model.transform(data.filter(HELD_OUT))
+    model = pipeline.fit(data.filter(~held_out()))
+    scored = model.transform(data.filter(held_out()))
     return scored.select("trip_id", F.exp("prediction").alias("predicted_duration"))
 
 
@@ -114,8 +116,8 @@ def predict_customers(trips: DataFrame) -> DataFrame:
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50),
         ]
     )
-    model = pipeline.fit(data.filter(~HELD_OUT))
-    scored = model.transform(data.filter(HELD_OUT))
+    model = pipeline.fit(data.filter(~held_out()))
+    scored = model.transform(data.filter(held_out()))
     return scored.select("trip_id", vector_to_array("probability")[1].alias("p_customer"))
 
 

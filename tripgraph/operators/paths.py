@@ -54,6 +54,21 @@ def _require_nodes(nodes: DataFrame, ids: list) -> None:
         raise ValueError(f"source {ids} is not a node of the graph")
 
 
+def _relax(state: DataFrame, offers: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Merge the best new ``offers`` into ``state``; ``fresh`` marks values that improved.
+
+    One full join per round rewrites the state once; the next frontier is
+    the fresh rows, read back from the written state.
+    """
+    merged = state.drop("fresh").join(offers, keys, "full")
+    better = F.col(value).isNull() | (F.col("offer").isNotNull() & (F.col("offer") < F.col(value)))
+    return merged.select(
+        *keys,
+        F.when(better, F.col("offer")).otherwise(F.col(value)).alias(value),
+        better.alias("fresh"),
+    )
+
+
 def shortest_paths(adjacency: DataFrame, nodes: DataFrame, source, max_rounds: int = 100_000) -> DataFrame:
     """``(id, cost, path)`` for every node: least total weight from ``source`` and its path.
 
@@ -63,18 +78,20 @@ def shortest_paths(adjacency: DataFrame, nodes: DataFrame, source, max_rounds: i
     _require_nodes(nodes, [source])
     adjacency = cut_lineage(adjacency)
     _require_no_negative(adjacency)
-    best = F.struct(F.col("cost"), F.col("hops"), F.col("path")).alias("best")
-    state = spark.range(1).select(
-        F.lit(source).cast(nodes.schema["id"].dataType).alias("id"),
-        F.struct(
-            F.lit(0).cast("long").alias("cost"),
-            F.lit(0).alias("hops"),
-            F.array(F.lit(source).cast("long")).alias("path"),
-        ).alias("best"),
+    best = F.struct(F.col("cost"), F.col("hops"), F.col("path"))
+    state = cut_lineage(
+        spark.range(1).select(
+            F.lit(source).cast(nodes.schema["id"].dataType).alias("id"),
+            F.struct(
+                F.lit(0).cast("long").alias("cost"),
+                F.lit(0).alias("hops"),
+                F.array(F.lit(source).cast("long")).alias("path"),
+            ).alias("best"),
+            F.lit(True).alias("fresh"),
+        )
     )
-    state = cut_lineage(state)
-    frontier = state
     for _ in range(max_rounds):
+        frontier = state.filter("fresh").select("id", "best")
         reached = frontier.join(adjacency, frontier["id"] == adjacency["src"]).select(
             F.col("dst").alias("id"),
             (F.col("best.cost") + F.col("weight")).alias("cost"),
@@ -82,15 +99,9 @@ def shortest_paths(adjacency: DataFrame, nodes: DataFrame, source, max_rounds: i
             F.array_append(F.col("best.path"), F.col("dst").cast("long")).alias("path"),
         )
         offers = reached.groupBy("id").agg(F.min(best).alias("offer"))
-        improved = cut_lineage(
-            offers.join(state, "id", "left")
-            .filter(F.col("best").isNull() | (F.col("offer") < F.col("best")))
-            .select("id", F.col("offer").alias("best"))
-        )
-        if improved.limit(1).count() == 0:
+        state = cut_lineage(_relax(state, offers, ["id"], "best"))
+        if state.filter("fresh").limit(1).count() == 0:
             break
-        state = cut_lineage(state.join(improved.select("id"), "id", "left_anti").unionByName(improved))
-        frontier = improved
     else:
         raise RuntimeError("shortest paths did not converge within the round limit")
     return nodes.select("id").join(state, "id", "left").select(
@@ -108,30 +119,22 @@ def least_costs(adjacency: DataFrame, nodes: DataFrame, sources: DataFrame, max_
     adjacency = cut_lineage(adjacency)
     _require_no_negative(adjacency)
     state = cut_lineage(
-        sources.select(F.col("id").alias("origin"), "id", F.lit(0).cast("long").alias("cost")).distinct()
+        sources.select(F.col("id").alias("origin"), "id", F.lit(0).cast("long").alias("cost"), F.lit(True).alias("fresh")).distinct()
     )
-    frontier = state
     for _ in range(max_rounds):
+        frontier = state.filter("fresh")
         offers = (
             frontier.join(adjacency, frontier["id"] == adjacency["src"])
             .select("origin", F.col("dst").alias("id"), (F.col("cost") + F.col("weight")).alias("offer"))
             .groupBy("origin", "id")
             .agg(F.min("offer").alias("offer"))
         )
-        improved = cut_lineage(
-            offers.join(state, ["origin", "id"], "left")
-            .filter(F.col("cost").isNull() | (F.col("offer") < F.col("cost")))
-            .select("origin", "id", F.col("offer").alias("cost"))
-        )
-        if improved.limit(1).count() == 0:
+        state = cut_lineage(_relax(state, offers, ["origin", "id"], "cost"))
+        if state.filter("fresh").limit(1).count() == 0:
             break
-        state = cut_lineage(
-            state.join(improved.select("origin", "id"), ["origin", "id"], "left_anti").unionByName(improved)
-        )
-        frontier = improved
     else:
         raise RuntimeError("least costs did not converge within the round limit")
-    return state
+    return state.select("origin", "id", "cost")
 
 
 def hop_distances(adjacency: DataFrame, nodes: DataFrame, source, max_rounds: int = 100_000) -> DataFrame:
