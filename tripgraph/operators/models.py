@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -161,3 +162,52 @@ def forecast_hourly_departures(trips: DataFrame, train_until: str, horizon_hours
     return grid.join(F.broadcast(profile), "how", "left").select(
         "station_id", "hour", (F.col("rate") * F.coalesce("factor", F.lit(1.0))).alias("predicted")
     )
+
+
+def station_zones(trips: DataFrame, docks: DataFrame, zones: int = 20, seed: int = 7) -> DataFrame:
+    """Rebalancing zones: stations grouped by position and by where their riders go.
+
+    Each station (by id) is described by its catalog position and the
+    trip-weighted mean position of its destinations, both standardised, so
+    stations that are close and exchange riders fall together. K-means
+    (Spark ML, distributed Lloyd iterations) assigns ``zones`` groups.
+    Output: ``station_id, station_name, zone, departures, in_zone_share``, the
+    last being the share of the station's departures that stay in its zone.
+    """
+    places = docks.select("station_id", "station_name", "latitude", "longitude")
+    rides = trips.filter(F.col("start_station_id").isNotNull() & F.col("stop_station_id").isNotNull())
+    dest = places.select(F.col("station_id").alias("stop_station_id"), F.col("latitude").alias("d_lat"), F.col("longitude").alias("d_lon"))
+    flows = rides.groupBy("start_station_id", "stop_station_id").agg(F.count(F.lit(1)).alias("n"))
+    reach = (
+        flows.join(dest, "stop_station_id")
+        .groupBy(F.col("start_station_id").alias("station_id"))
+        .agg(
+            (F.sum(F.col("d_lat") * F.col("n")) / F.sum("n")).alias("dest_lat"),
+            (F.sum(F.col("d_lon") * F.col("n")) / F.sum("n")).alias("dest_lon"),
+            F.sum("n").alias("departures"),
+        )
+    )
+    stations = places.join(reach, "station_id").select(
+        "station_id", "station_name", "departures",
+        F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon"),
+        "dest_lat", "dest_lon",
+    )
+    pipeline = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=["lat", "lon", "dest_lat", "dest_lon"], outputCol="raw"),
+            StandardScaler(inputCol="raw", outputCol="features", withMean=True),
+            KMeans(k=zones, seed=seed, featuresCol="features", predictionCol="zone"),
+        ]
+    )
+    assigned = pipeline.fit(stations).transform(stations).select("station_id", "station_name", "departures", "zone")
+    zone_of = assigned.select(F.col("station_id").alias("stop_station_id"), F.col("zone").alias("stop_zone"))
+    kept = (
+        flows.join(zone_of, "stop_station_id")
+        .join(assigned.select(F.col("station_id").alias("start_station_id"), "zone"), "start_station_id")
+        .groupBy(F.col("start_station_id").alias("station_id"))
+        .agg(F.sum(F.when(F.col("zone") == F.col("stop_zone"), F.col("n")).otherwise(0)).alias("inside"))
+    )
+    return assigned.join(kept, "station_id", "left").select(
+        "station_id", "station_name", F.col("zone").cast("int").alias("zone"), "departures",
+        (F.coalesce("inside", F.lit(0)) / F.col("departures")).alias("in_zone_share"),
+    )

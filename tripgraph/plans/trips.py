@@ -301,3 +301,9 @@ def user_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_demand_forecast(spark: SparkSession, data_dir: str, train_until: str = "2031-07-25 00:00:00") -> DataFrame:
     """Hourly departures per station for the week after ``train_until``."""
     return models.forecast_hourly_departures(curated(spark, data_dir, ["start_station_id", "start_time"]), train_until)
+
+
+def station_zones(spark: SparkSession, data_dir: str, zones: int = 20) -> DataFrame:
+    """Rebalancing zones of catalog stations from position and shared traffic."""
+    trips = curated(spark, data_dir, ["start_station_id", "stop_station_id"])
+    return models.station_zones(trips, read_table(spark, data_dir, "docks"), zones)
