@@ -76,3 +76,19 @@ def write_curated(curated: DataFrame, path: str) -> None:
         .partitionBy("start_date")
         .parquet(path)
     )
+
+
+def latest_trips_where(rides: DataFrame, condition, columns: Sequence[str] | None = None) -> DataFrame:
+    """Latest versions satisfying ``condition`` (a Column), curating only candidate trips.
+
+    A filter on a non-key column cannot move below the latest-version
+    aggregate, because an older version may pass it while the latest does
+    not. Instead, trips with any version passing the filter (found by a scan
+    with the filter pushed into Parquet) are the only ones curated, and the
+    filter is applied again to their latest versions. Only those trips enter
+    the shuffle.
+    """
+    wanted = list(columns or RIDE_COLUMNS)
+    candidates = rides.filter(condition).select("trip_id").distinct()
+    versions = rides.join(candidates, "trip_id", "left_semi")
+    return latest_trips(versions, wanted).filter(condition)

@@ -64,7 +64,8 @@ def spanning_forest(weighted_pairs: DataFrame, max_rounds: int = 1_000) -> DataF
         best = cut_lineage(
             incident.groupBy("c").agg(F.min(F.struct("w", "a", "b", "other")).alias("e"))
         )
-        picked.append(cut_lineage(best.select(F.col("e.a").alias("node_a"), F.col("e.b").alias("node_b"), F.col("e.w").alias("weight")).distinct()))
+        # ``best`` is already written, so its picked edges are read from there at the end.
+        picked.append(best.select(F.col("e.a").alias("node_a"), F.col("e.b").alias("node_b"), F.col("e.w").alias("weight")))
         ptr = _root_pointers(best, max_rounds)
         relabelled = (
             edges.join(ptr.select(F.col("c").alias("ca"), F.col("p").alias("na")), "ca")
@@ -82,7 +83,8 @@ def spanning_forest(weighted_pairs: DataFrame, max_rounds: int = 1_000) -> DataF
     forest = picked[0]
     for part in picked[1:]:
         forest = forest.unionByName(part)
-    return forest
+    # Two components may pick the same edge; keep it once.
+    return forest.distinct()
 
 
 def _tree_arcs(forest: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripgraph.operators import approx, graph, models, ranking, reports, sequences, usage
 from tripgraph.operators.components import connected_components
-from tripgraph.operators.curate import latest_trips
+from tripgraph.operators.curate import latest_trips, latest_trips_where
 from tripgraph.operators.paths import shortest_paths
 from tripgraph.sources.tables import read_table
 
@@ -24,6 +24,12 @@ def curated(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame
     return latest_trips(read_table(spark, data_dir, "rides"), columns)
 
 
+def curated_bike(spark: SparkSession, data_dir: str, bike_id: int, columns: list[str]) -> DataFrame:
+    """The latest version of every trip of one bike, curating only that bike's trips."""
+    rides = read_table(spark, data_dir, "rides")
+    return latest_trips_where(rides, F.col("bike_id") == F.lit(bike_id), columns)
+
+
 def station_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips departing from and arriving at each station name."""
     return usage.station_traffic(curated(spark, data_dir, NAMES))
@@ -47,17 +53,17 @@ def top_bikes_report(spark: SparkSession, data_dir: str, n: int = 10) -> DataFra
 def bike_history(spark: SparkSession, data_dir: str, bike_id: int = DEFAULT_BIKE) -> DataFrame:
     """All trips of one bike in riding order."""
     cols = ["bike_id", "start_time", "stop_time", "trip_duration", *NAMES]
-    return sequences.bike_history(curated(spark, data_dir, cols), bike_id)
+    return sequences.bike_history(curated_bike(spark, data_dir, bike_id, cols), bike_id)
 
 
 def bike_relocations(spark: SparkSession, data_dir: str, bike_id: int = DEFAULT_BIKE) -> DataFrame:
     """One bike's moves between stations without a recorded trip, in riding order."""
-    return sequences.bike_relocations(curated(spark, data_dir, SEQUENCE), bike_id)
+    return sequences.bike_relocations(curated_bike(spark, data_dir, bike_id, SEQUENCE), bike_id)
 
 
 def relocation_report(spark: SparkSession, data_dir: str, bike_id: int = DEFAULT_BIKE) -> DataFrame:
     """One bike's moves as numbered ``Row(...)`` lines in time order."""
-    return reports.relocation_report(sequences.relocations(curated(spark, data_dir, SEQUENCE), bike_id))
+    return reports.relocation_report(sequences.relocations(curated_bike(spark, data_dir, bike_id, SEQUENCE), bike_id))
 
 
 def fleet_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
