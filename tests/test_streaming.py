@@ -50,3 +50,20 @@ def test_replaying_a_batch_changes_nothing(spark, tmp_path):
     before = sorted(map(tuple, ingest.read_curated(spark, table).collect()))
     ingest.merge_deliveries(batches[1], table, str(tmp_path / "stage-again"))
     assert sorted(map(tuple, ingest.read_curated(spark, table).collect())) == before
+
+
+def test_bike_totals_follow_corrections(spark, tmp_path):
+    from tripgraph.operators.usage import top_bikes
+    from tripgraph.streaming import monitors
+
+    t = dt.datetime(2031, 6, 1, 8, 0, 0)
+    first = [ride(1, 10, "A", "B", t, 100), ride(2, 11, "B", "C", t, 50), ride(3, 12, "C", "A", t, None)]
+    # Made-up correction: trip 1 was ridden by bike 11, not 10, and took longer.
+    second = [ride(1, 11, "A", "B", t, 300, received=t + dt.timedelta(days=2))]
+    table, totals = str(tmp_path / "curated"), str(tmp_path / "totals")
+    for i, rows in enumerate([first, second, second]):
+        changes = ingest.merge_deliveries(rides_frame(spark, rows), table, str(tmp_path / f"stage{i}"))
+        monitors.apply_bike_changes(changes, totals, i)
+    got = [tuple(r) for r in monitors.bike_ranking(spark, totals).collect()]
+    want = [tuple(r) for r in top_bikes(curated_rides(rides_frame(spark, first + second))).collect()]
+    assert got == want == [(11, 350, 2), (12, None, 0)]
