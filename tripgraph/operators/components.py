@@ -61,7 +61,7 @@ def connected_components(
     )
     edges = cut_lineage(edges)
     for _ in range(max_rounds):
-        edges = cut_lineage(_small_star(cut_lineage(_large_star(edges))))
+        edges = cut_lineage(_small_star(_large_star(edges)))
         if _is_star_forest(edges):
             break
     else:
