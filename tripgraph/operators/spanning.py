@@ -29,9 +29,14 @@ def _root_pointers(best: DataFrame, max_rounds: int) -> DataFrame:
             F.when((F.col("pp") == F.col("c")) & (F.col("c") < F.col("p")), F.col("c")).otherwise(F.col("p")).alias("p"),
         )
     )
-    for _ in range(max_rounds):
+    def jump(ptr: DataFrame) -> DataFrame:
         up = ptr.select(F.col("c").alias("p"), F.col("p").alias("pp"))
-        jumped = cut_lineage(ptr.join(up, "p", "left").select("c", "p", F.coalesce("pp", "p").alias("np")))
+        return ptr.join(up, "p", "left").select("c", F.coalesce("pp", "p").alias("p"))
+
+    for _ in range(max_rounds):
+        once = jump(ptr)
+        up = once.select(F.col("c").alias("p"), F.col("p").alias("pp"))
+        jumped = cut_lineage(once.join(up, "p", "left").select("c", "p", F.coalesce("pp", "p").alias("np")))
         if jumped.filter(F.col("np") != F.col("p")).limit(1).count() == 0:
             return jumped.select("c", "p")
         ptr = jumped.select("c", F.col("np").alias("p"))
@@ -125,16 +130,16 @@ def _rank_list(succ: DataFrame, rounds: int) -> DataFrame:
     the open tour has reached its end; arcs still pointing somewhere lie on
     closed tours of other trees and are dropped.
     """
-    state = cut_lineage(succ.select("idx", "nxt", F.when(F.col("nxt").isNull(), 0).otherwise(1).cast("long").alias("dist")))
-    for _ in range(rounds):
+    def jump(state: DataFrame) -> DataFrame:
         ahead = state.select(F.col("idx").alias("nxt"), F.col("nxt").alias("nxt2"), F.col("dist").alias("dist2"))
-        state = cut_lineage(
-            state.join(ahead, "nxt", "left").select(
-                "idx",
-                F.col("nxt2").alias("nxt"),
-                (F.col("dist") + F.coalesce("dist2", F.lit(0))).alias("dist"),
-            )
+        return state.join(ahead, "nxt", "left").select(
+            "idx", F.col("nxt2").alias("nxt"), (F.col("dist") + F.coalesce("dist2", F.lit(0))).alias("dist")
         )
+
+    state = cut_lineage(succ.select("idx", "nxt", F.when(F.col("nxt").isNull(), 0).otherwise(1).cast("long").alias("dist")))
+    # Two jumps per written table: half the writes, each plan two self-joins deep.
+    for _ in range((rounds + 1) // 2):
+        state = cut_lineage(jump(jump(state)))
     return state.filter(F.col("nxt").isNull()).select("idx", "dist")
 
 
@@ -174,20 +179,22 @@ def tree_paths(forest: DataFrame, nodes: DataFrame, source, max_rounds: int = 64
     else:
         state = root
     state = cut_lineage(state)
-    for _ in range(max_rounds):
-        if state.filter(F.col("anc").isNotNull()).limit(1).count() == 0:
-            break
+    def climb(state: DataFrame) -> DataFrame:
         up = state.select(
             F.col("id").alias("anc"), F.col("anc").alias("anc2"), F.col("cost").alias("cost2"), F.col("seg").alias("seg2")
         )
-        state = cut_lineage(
-            state.join(up, "anc", "left").select(
-                "id",
-                F.when(F.col("anc").isNull(), F.lit(None)).otherwise(F.col("anc2")).alias("anc"),
-                F.when(F.col("anc").isNull(), F.col("cost")).otherwise(F.col("cost") + F.col("cost2")).alias("cost"),
-                F.when(F.col("anc").isNull(), F.col("seg")).otherwise(F.concat("seg2", "seg")).alias("seg"),
-            )
+        done = F.col("anc").isNull()
+        return state.join(up, "anc", "left").select(
+            "id",
+            F.when(done, F.lit(None)).otherwise(F.col("anc2")).alias("anc"),
+            F.when(done, F.col("cost")).otherwise(F.col("cost") + F.col("cost2")).alias("cost"),
+            F.when(done, F.col("seg")).otherwise(F.concat("seg2", "seg")).alias("seg"),
         )
+
+    for _ in range(max_rounds):
+        if state.filter(F.col("anc").isNotNull()).limit(1).count() == 0:
+            break
+        state = cut_lineage(climb(climb(state)))
     else:
         raise RuntimeError("pointer doubling did not finish within the round limit")
     return nodes.select("id").join(state, "id", "left").select(
