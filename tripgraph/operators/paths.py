@@ -142,21 +142,22 @@ def hop_distances(adjacency: DataFrame, nodes: DataFrame, source, max_rounds: in
     spark: SparkSession = adjacency.sparkSession
     _require_nodes(nodes, [source])
     links = cut_lineage(adjacency.select("src", "dst").distinct())
-    seen = cut_lineage(spark.range(1).select(F.lit(source).cast(nodes.schema["id"].dataType).alias("id"), F.lit(0).alias("hops")))
-    frontier = seen
+    state = cut_lineage(
+        spark.range(1).select(
+            F.lit(source).cast(nodes.schema["id"].dataType).alias("id"), F.lit(0).alias("hops"), F.lit(True).alias("fresh")
+        )
+    )
     for depth in range(1, max_rounds + 1):
-        nxt = (
+        frontier = state.filter("fresh")
+        offers = (
             frontier.join(links, frontier["id"] == links["src"])
             .select(F.col("dst").alias("id"))
             .distinct()
-            .join(seen, "id", "left_anti")
-            .select("id", F.lit(depth).alias("hops"))
+            .select("id", F.lit(depth).alias("offer"))
         )
-        nxt = cut_lineage(nxt)
-        if nxt.limit(1).count() == 0:
+        state = cut_lineage(_relax(state, offers, ["id"], "hops"))
+        if state.filter("fresh").limit(1).count() == 0:
             break
-        seen = cut_lineage(seen.unionByName(nxt))
-        frontier = nxt
     else:
         raise RuntimeError("breadth-first search did not finish within the round limit")
-    return nodes.select("id").join(seen, "id", "left").select("id", F.col("hops").cast("int").alias("hops"))
+    return nodes.select("id").join(state, "id", "left").select("id", F.col("hops").cast("int").alias("hops"))

@@ -39,16 +39,22 @@ def pagerank(
     vertices = cut_lineage(degree.select(F.col("u").alias("id")))
     ranks = vertices.withColumn("pagerank", F.lit(1.0))
     keep = 1.0 - reset_probability
-    for _ in range(iterations):
+
+    def step(ranks: DataFrame) -> DataFrame:
         sent = (
             shares.join(ranks.withColumnRenamed("id", "u"), "u")
             .groupBy(F.col("v").alias("id"))
             .agg(F.sum(F.col("pagerank") / F.col("deg")).alias("received"))
         )
-        ranks = cut_lineage(
-            vertices.join(sent, "id", "left").select(
-                "id",
-                (F.lit(reset_probability) + F.lit(keep) * F.coalesce("received", F.lit(0.0))).alias("pagerank"),
-            )
+        return vertices.join(sent, "id", "left").select(
+            "id",
+            (F.lit(reset_probability) + F.lit(keep) * F.coalesce("received", F.lit(0.0))).alias("pagerank"),
         )
+
+    done = 0
+    while done < iterations:
+        # Two rounds per written rank table: half the writes, plans stay two rounds deep.
+        ranks = step(ranks) if iterations - done == 1 else step(step(ranks))
+        done += 1 if iterations - done == 1 else 2
+        ranks = cut_lineage(ranks)
     return ranks
