@@ -10,6 +10,7 @@ import re
 import pytest
 
 from tests.compare import duckdb_rows
+from tests.conftest import odd_dir
 from tests.test_graph_bruteforce import components, dijkstra
 from tripgraph.plans import deliveries, trips
 from tripgraph.plans.trips_sql import (
@@ -21,7 +22,11 @@ from tripgraph.plans.trips_sql import (
 )
 
 
-def test_station_components(spark, small_dir):
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_station_components(spark, data_root, which):
+    small_dir = odd_dir(data_root) if which == "odd" else os.path.join(data_root, which)
+    if small_dir is None:
+        pytest.skip("no table copy with odd rows")
     edges = duckdb_rows(small_dir, STATION_EDGES_SQL)
     names = {n for pair in edges for n in pair}
     want = components(names, [(a, b) for a, b in edges if a != b])
@@ -116,12 +121,16 @@ def _python_parse(lines):
     return kept, reasons
 
 
-def test_parse_ride_files_matches_a_python_parser(spark, small_dir):
-    lines = duckdb_rows(small_dir, "SELECT source_file, line_no, line FROM ride_files")
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_parse_ride_files_matches_a_python_parser(spark, data_root, which):
+    folder = odd_dir(data_root) if which == "odd" else os.path.join(data_root, which)
+    if folder is None:
+        pytest.skip("no table copy with odd rows")
+    lines = duckdb_rows(folder, "SELECT source_file, line_no, line FROM ride_files")
     kept, reasons = _python_parse(lines)
-    got = {r.trip_id: (r.source_file, r.line_no) for r in deliveries.parse_ride_files(spark, small_dir).collect()}
+    got = {r.trip_id: (r.source_file, r.line_no) for r in deliveries.parse_ride_files(spark, folder).collect()}
     assert got == kept
-    rejected = {(r.source_file, r.line_no): r.reason for r in deliveries.ride_file_quarantine(spark, small_dir).collect()}
+    rejected = {(r.source_file, r.line_no): r.reason for r in deliveries.ride_file_quarantine(spark, folder).collect()}
     assert rejected == reasons
 
 
