@@ -67,3 +67,18 @@ def test_bike_totals_follow_corrections(spark, tmp_path):
     got = [tuple(r) for r in monitors.bike_ranking(spark, totals).collect()]
     want = [tuple(r) for r in top_bikes(curated_rides(rides_frame(spark, first + second))).collect()]
     assert got == want == [(11, 350, 2), (12, None, 0)]
+
+
+def test_write_curated_partitions_by_start_date(spark, tmp_path):
+    from tripgraph.operators.curate import write_curated
+
+    first, second, third = _deliveries()
+    path = str(tmp_path / "curated")
+    write_curated(curated_rides(rides_frame(spark, first + second)), path)
+    # A later run with only the correction rewrites just the start date it touches.
+    write_curated(curated_rides(rides_frame(spark, first[:1] + third[:1])), path)
+    stored = spark.read.parquet(path)
+    days = {str(r.start_date) for r in stored.select("start_date").distinct().collect()}
+    assert days == {"2031-06-01", "2031-06-02", "2031-06-03"}
+    got = {r.trip_id: r.stop_station_name for r in stored.collect()}
+    assert got == {1: "D", 2: "C", 3: "A"}
