@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgraph.functions.times import strict_time
+from tripgraph.session import cut_lineage
 from tripgraph.sources.trips import TRIP_FIELDS
 
 INTEGER_SHAPE = r"^[+-]?[0-9]+$"
@@ -51,9 +52,9 @@ def split_lines(lines: DataFrame) -> DataFrame:
     valid) and one typed column per trip field.
     """
     prepared = F.regexp_replace(F.regexp_replace(F.col("line"), r"^\uFEFF", ""), r"\r$", "")
+    # A line is identified by (source_file, line_no); sources never repeat that key.
     base = (
-        lines.dropDuplicates(["source_file", "line_no"])
-        .withColumn("_text", prepared)
+        lines.withColumn("_text", prepared)
         .filter(F.col("_text") != F.lit(""))
         .withColumn("_fields", F.split(F.col("_text"), ",", -1))
     )
@@ -94,7 +95,9 @@ def parse_trip_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``source_file`` and ``line_no`` of the kept line. ``quarantine`` has
     ``source_file, line_no, line, reason`` for every non-empty line not kept.
     """
-    split = split_lines(lines)
+    # Written once: the kept trips, the duplicates and the rejects all read it,
+    # and the wide validation projection is then evaluated a single time.
+    split = cut_lineage(split_lines(lines))
     valid = split.filter(F.col("reason").isNull())
     fields = [name for name, _ in TRIP_FIELDS if name != "trip_id"]
     # Smallest (source_file, line_no) per trip id; copies collapse in map tasks first.
