@@ -9,7 +9,7 @@ the parts are summed per pair.
 
 Equal shingle sets count as one record. Groups of near copies are not expanded
 into all pairs: every member is first compared with one leader per shared
-shingle, and only records that are then still in different components are
+shingle, the least edited text that has it, and only records that are then still in different components are
 compared with each other. No link between different components is missed.
 """
 
@@ -65,34 +65,42 @@ def _records(documents: DataFrame, size: int, percent: int) -> DataFrame:
         grams, bounds = shingle_sets(batch.column("text"), size)
         seen = frequency.get(grams & _ORDER_MASK, default=1)
         content = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams ^ np.uint64(size)), dtype=np.uint64)])
-        keys, fragments = [], []
+        keys, fragments, typical, unshared = [], [], [], []
         for low, high in zip(bounds.tolist(), bounds[1:].tolist(), strict=False):
             own, times = grams[low:high], seen[low:high]
             needed = (percent * len(own) + 99) // 100  # shingles any partner must share
             alone = int((times == 1).sum())
+            unshared.append(alone)
             first = len(own) - needed + 1 - alone
             if first <= 0 or not len(own):
                 keys.append(None)
                 fragments.append(None)
+                typical.append(None)
                 continue
             order = np.argsort(times, kind="stable")[alone:]
             level = np.log2(times[order]).astype(np.int64)
+            typical.append(float(np.log2(times).mean()))
             keys.append(own[order[:first]].view(np.int64))
             fragments.append(np.split(own[order].view(np.int64), np.searchsorted(level, np.arange(1, level[-1] + 1))))
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id"),
             "n_shingles": pa.array(np.diff(bounds)),
             "content": pa.array((content[bounds[1:]] - content[bounds[:-1]]).view(np.int64)),
+            "unshared": pa.array(unshared),
+            "typical": pa.array(typical, pa.float64()),
             "keys": pa.array(keys, pa.list_(pa.int64())),
             "fragments": pa.array(fragments, pa.list_(pa.list_(pa.int64()))),
         })
 
-    schema = "doc_id long, n_shingles long, content long, keys array<long>, fragments array<array<long>>"
+    schema = "doc_id long, n_shingles long, content long, unshared long, typical double, keys array<long>, fragments array<array<long>>"
     return cut_lineage(shared.map_text(documents, describe, schema))
 
 
-def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _may_link(a: str, b: str, percent: int) -> Column:
+    # Sizes n and the places of a common shingle in both global orders leave room for enough overlap.
+    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+    needed = F.ceil((n_a + n_b) * percent / (100 + percent))
+    return (F.col(f"{a}.place") <= n_a - needed) & (F.col(f"{b}.place") <= n_b - needed)
 
 
 def _links(pairs: DataFrame, records: DataFrame, percent: int) -> DataFrame:
@@ -126,33 +134,28 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
     records = cut_lineage(
         described.filter("keys IS NOT NULL")
         .join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-        .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "keys", "fragments")
+        .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "unshared", "typical", "keys", "fragments")
     )
-    postings = records.select("id", "n", F.explode("keys").alias("gram"))
-
-    leaders = postings.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("leader"))
-    with_leader = (
-        postings.join(leaders, "gram")
-        .filter((F.col("id") != F.col("leader.id")) & _sizes_fit(F.col("n"), F.col("leader.n"), percent))
-        .select(F.col("leader.id").alias("a"), F.col("id").alias("b"), F.col("leader.n").alias("n_a"), F.col("n").alias("n_b"))
-        .distinct()
-    )
-    found = cut_lineage(_links(with_leader, records, percent))
+    keys = records.select("id", "n", "typical", "unshared", F.posexplode("keys").alias("place", "gram"))
+    member = F.struct("typical", "id", "n", (F.col("unshared") + F.col("place")).alias("place"))
+    postings = cut_lineage(keys.select("gram", member.alias("a")))
+
+    def pairs(candidates: DataFrame) -> DataFrame:
+        return candidates.filter(_may_link("a", "b", percent)).select(
+            F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b")
+        ).distinct()
+
+    # The record with the most widespread shingles is the least edited of a group, hence near most of it.
+    leaders = postings.groupBy("gram").agg(F.max("a").alias("b"))
+    found = cut_lineage(_links(pairs(postings.join(leaders, "gram").filter("a.id != b.id")), records, percent))
     nodes = records.select("id")
-    near = cut_lineage(connected_components(found, nodes))
+    near = connected_components(found, nodes).select(F.col("id").alias("node"), "component")
 
-    tagged = cut_lineage(postings.join(near, "id"))
+    tagged = cut_lineage(postings.join(near, F.col("a.id") == F.col("node")).select("gram", "a", "component"))
     present = tagged.select("gram", F.col("component").alias("other")).distinct()
-    lower = tagged.join(present, "gram").filter("component < other").select(
-        "gram", F.col("other").alias("component"), F.col("id").alias("a"), F.col("n").alias("n_a")
-    )
-    across = (
-        lower.join(tagged.select("gram", "component", F.col("id").alias("b"), F.col("n").alias("n_b")), ["gram", "component"])
-        .filter(_sizes_fit(F.col("n_a"), F.col("n_b"), percent))
-        .select("a", "b", "n_a", "n_b")
-        .distinct()
-    )
-    linked = cut_lineage(found.unionByName(_links(across, records, percent)))
+    lower = tagged.join(present, "gram").filter("component < other").select("gram", "a", F.col("other").alias("component"))
+    across = lower.join(tagged.withColumnRenamed("a", "b"), ["gram", "component"])
+    linked = cut_lineage(found.unionByName(_links(pairs(across), records, percent)))
     groups = connected_components(linked, nodes)
 
     labels = classes.join(groups, "id", "left").select(
