@@ -4,10 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgraph.llm import similarity
+from tripgraph.llm import decontaminate, mixing, secrets, similarity
 from tripgraph.sources.tables import read_table
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, also with other numbers, names or units."""
+    return decontaminate.find_contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+
+
+def with_quality(spark: SparkSession, data_dir: str, documents: DataFrame) -> DataFrame:
+    """Add the sampling weight ``quality``: good documents 2, poor ones 0.5, unlabelled ones 1."""
+    labels = read_table(spark, data_dir, "labels").selectExpr(
+        "doc_id", "CASE quality WHEN 1 THEN 2.0D WHEN 0 THEN 0.5D END AS quality"
+    )
+    return documents.select("doc_id", "text", "source").join(labels, "doc_id", "left")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources at target weights takes from every document."""
+    return mixing.mix_sources(with_quality(spark, data_dir, read_table(spark, data_dir, "documents")))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials found in every document: counts, spans and a digest of the base kinds."""
+    return secrets.secret_digests(read_table(spark, data_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near-duplicates it belongs to."""
     return similarity.near_duplicate_groups(read_table(spark, data_dir, "documents"))
