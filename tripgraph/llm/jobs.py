@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgraph.llm import decontaminate, mixing, secrets, similarity
+from tripgraph.llm import decontaminate, mixing, passages, secrets, similarity
 from tripgraph.sources.tables import read_table
 
 
@@ -36,3 +36,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near-duplicates it belongs to."""
     return similarity.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has."""
+    return passages.passage_digests(read_table(spark, data_dir, "documents"))
