@@ -142,13 +142,15 @@ class KeyTable:
 
     def write(self, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
         save_array(self.folder, f"{self.name}-{shard}.keys", keys.astype(np.uint64))
-        save_array(self.folder, f"{self.name}-{shard}.values", values.astype(self.dtype))
+        save_array(self.folder, f"{self.name}-{shard}.values", values.astype(self.dtype, copy=False))
 
     def get(self, keys: np.ndarray, default: int = 0) -> np.ndarray:
         """The value of every key, ``default`` for those not in the table."""
         order = np.argsort(keys)
         wanted = keys[order]
-        found = np.full(len(keys), default, self.dtype)
+        found = np.zeros(len(keys), self.dtype)
+        if default:
+            found[:] = default
         shards, cuts = by_shard(wanted, self.bits)
         for shard, low, high in zip(shards.tolist(), cuts, cuts[1:], strict=False):
             if shard not in self._open:
@@ -159,7 +161,8 @@ class KeyTable:
             have, values = self._open[shard]
             if len(have):
                 at = np.minimum(np.searchsorted(have, wanted[low:high]), len(have) - 1)
-                found[low:high] = np.where(have[at] == wanted[low:high], values[at], default)
+                hit = have[at] == wanted[low:high]
+                found[low:high][hit] = values[at[hit]]
         result = np.empty_like(found)
         result[order] = found
         return result
