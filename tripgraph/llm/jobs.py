@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripgraph.llm import decontaminate, mixing, passages, secrets, similarity
+from tripgraph.llm import decontaminate, language_model, mixing, passages, secrets, similarity, toxicity, vector_search
 from tripgraph.sources.tables import read_table
 
 
@@ -41,3 +42,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that an earlier one has."""
     return passages.passage_digests(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, every: int = 20) -> DataFrame:
+    """The 20 best matches by inner product for every vector whose id is divisible by ``every``."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", whole.alias("vector"))
+    return vector_search.top_k(vectors, vectors.filter(F.col("vec_id") % every == 0))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    return language_model.held_out_scores(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a model of four fifths of the labels."""
+    return toxicity.held_out_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
