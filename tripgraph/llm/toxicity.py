@@ -24,10 +24,11 @@ from tripgraph.llm.words import Words, split_words
 DECAY, REACH = 0.6, 5  # weight of each letter a match spans, and the most letters it may span
 LANDMARKS = 120
 CLEAN_WORDS = 15_000  # words of clean texts that one fit weighs, hardest first, and as many others
-SAMPLE_ROWS = 8_000  # labelled texts that training reads at most, give or take chance
+SPREAD_WORDS = 40_000  # words of clean texts that training chooses those from
+SAMPLE_ROWS = 4_000  # labelled texts that training reads at most, give or take chance
 
 # Letters share 31 codes; signs that stand in for letters count as those. 0 is skipped.
-_LETTER = np.zeros(256, np.int64)
+_LETTER = np.zeros(256, np.int32)
 _LETTER[ord("a") : ord("z") + 1] = _LETTER[ord("A") : ord("Z") + 1] = np.arange(1, 27)
 for _sign, _plain in zip("013457$@", "oieastsa", strict=True):
     _LETTER[ord(_sign)] = _LETTER[ord(_plain)]
@@ -35,30 +36,30 @@ _LETTER[0x80:0xC0] = 27 + np.arange(64) % 4  # later bytes of letters outside AS
 _CODES = 32**3
 
 
-def _subsequences(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every three-letter subsequence: the word it is in, its code and its weight."""
+def _subsequences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """Every three-letter subsequence, by its gaps: the words it is in, its codes and its weight."""
     letters = _LETTER[words.data]
-    owner = np.zeros(len(letters) + 1, np.int32)
+    owner = np.zeros(len(letters), np.int32)
     owner[words.starts] = 1
-    owner = np.cumsum(owner[:-1], dtype=np.int32) - 1
+    owner = np.cumsum(owner, dtype=np.int32) - 1
     kept = np.flatnonzero(letters)
     letters, owner = letters[kept], owner[kept]
-    found = []
     for last in range(2, REACH):
         size = max(0, len(letters) - last)
         same = np.flatnonzero(owner[:size] == owner[last : last + size])
+        ends = letters[same] * 1024 + letters[same + last]
         for middle in range(1, last):
-            code = (letters[same] * 32 + letters[same + middle]) * 32 + letters[same + last]
-            found.append((owner[same], code, np.full(len(same), DECAY ** (last - 2))))
-    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
+            yield owner[same], ends + letters[same + middle] * 32, DECAY ** (last - 2)
 
 
 def word_scores(words: Words, weights: np.ndarray) -> np.ndarray:
     """Kernel expansion of every word: its subsequences' ``weights``, over the word's own length in the kernel."""
-    owner, code, value = _subsequences(words)
-    total = np.bincount(owner, value * weights[code], len(words.starts))
-    norm = np.sqrt(np.bincount(owner, value * value, len(words.starts)))
-    return total / np.maximum(norm, 1e-9)
+    count = len(words.starts)
+    total, norm = np.zeros(count), np.zeros(count)
+    for owner, code, value in _subsequences(words):
+        total += np.bincount(owner, value * weights[code], count)
+        norm += value * value * np.bincount(owner, minlength=count)
+    return total / np.maximum(np.sqrt(norm), 1e-9)
 
 
 @dataclass
@@ -111,15 +112,15 @@ def _fit_machine(features: np.ndarray, sign: np.ndarray, weight: np.ndarray, rid
 
 
 def _fit_line(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    # Logistic regression on one variable, with a little pull towards zero.
-    x = np.stack([worst, np.ones(len(worst))], axis=1)
+    # Logistic regression on one standardised variable; the small ridge keeps separable labels finite.
+    middle, spread = worst.mean(), worst.std() + 1e-9
+    x = np.stack([(worst - middle) / spread, np.ones(len(worst))], axis=1)
     line = np.zeros(2)
-    for _ in range(50):
+    for _ in range(200):
         chance = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
-        slope = x.T @ (toxic - chance) - 1e-3 * line
-        step = np.linalg.solve((x.T * (chance * (1 - chance))) @ x + 1e-3 * np.eye(2), slope)
-        line += np.clip(step, -5, 5)
-    return float(line[0]), float(line[1])
+        slope = x.T @ (toxic - chance) - 0.1 * line
+        line += np.clip(np.linalg.solve((x.T * (chance * (1 - chance))) @ x + 0.1 * np.eye(2), slope), -0.5, 0.5)
+    return float(line[0] / spread), float(line[1] - line[0] * middle / spread)
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds: int = 4) -> ToxicityModel:
@@ -129,22 +130,26 @@ def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds:
     if not 0 < toxic.sum() < len(toxic) or not len(words.starts):
         return ToxicityModel(np.zeros(_CODES), 0.0, float(np.log(share / (1 - share))))
     _, sample, word = np.unique(words.hashes, return_index=True, return_inverse=True)
-    distinct = Words(words.hashes[sample], np.arange(len(sample) + 1), np.sort(words.starts[sample]), words.ends, words.data)
-    # Number distinct words by where they first stand, because subsequences are found in text order.
-    place = np.argsort(np.argsort(words.starts[sample]))
-    word = place[word]
     text, word = np.divmod(np.unique(words.rows() * len(sample) + word), len(sample))
     clean_in = np.bincount(word[toxic[text] == 0], minlength=len(sample))
     toxic_in = np.bincount(word[toxic[text] == 1], minlength=len(sample))
 
-    marked = np.zeros(len(words.data), bool)
-    for low, high in zip(words.starts[sample], words.ends[sample], strict=True):
-        marked[low:high] = True
-    data = np.where(marked, words.data, 0)  # repeated words are blank: each distinct word counts once
-    distinct = Words(distinct.hashes, distinct.bounds, distinct.starts, distinct.ends, data)
-    owner, code, value = _subsequences(distinct)
+    # Go on with the words of toxic texts and an even spread of the others.
+    weighed = toxic_in > 0
+    others = np.flatnonzero(~weighed)
+    weighed[others[:: max(1, len(others) // SPREAD_WORDS)]] = True
+    number = np.cumsum(weighed) - 1
+    text, word = text[weighed[word]], number[word[weighed[word]]]
+    sample, clean_in, toxic_in = sample[weighed], clean_in[weighed], toxic_in[weighed]
+    spans = zip(words.starts[sample].tolist(), words.ends[sample].tolist(), strict=True)
+    distinct = split_words(pa.array([b" ".join(words.data[low:high].tobytes() for low, high in spans)]).cast(pa.string()))
+    del words
+    parts = list(_subsequences(distinct))
+    owner, code = (np.concatenate([part[i] for part in parts]) for i in (0, 1))
+    value = np.concatenate([np.full(len(part[0]), part[2], np.float32) for part in parts])
     norm = np.maximum(np.sqrt(np.bincount(owner, value * value, len(sample))), 1e-9)
-    value = value / norm[owner]
+    value = (value / norm[owner]).astype(np.float32)
+    del parts
 
     # Landmarks: the words that mark toxic texts best, and as many common words of clean texts.
     gain = np.log((toxic_in + 0.1) / (clean_in + 0.1) * (toxic == 0).sum() / toxic.sum()) * toxic_in
@@ -164,15 +169,14 @@ def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds:
         kernel[:, column] = np.bincount(owner[hit], value[hit] * table[code[hit], column], len(sample))
     features = np.concatenate([kernel @ whiten, np.ones((len(sample), 1))], axis=1)
 
-    bounds = np.searchsorted(text, np.arange(len(toxic)))
-    filled = np.bincount(text, minlength=len(toxic)) > 0
-    scores = gain
-    clean = np.flatnonzero(clean_in)
+    spoken = np.flatnonzero(toxic[text] == 1)
+    heads = np.flatnonzero(np.diff(text[spoken], prepend=-1))
+    scores, clean = gain, np.flatnonzero(clean_in)
     for _ in range(rounds):
         # The worst word of each toxic text speaks for it. Of the clean words, the worst and an even spread are enough.
-        best = np.maximum.reduceat(scores[word], bounds[filled])
-        top = np.flatnonzero((scores[word] == np.repeat(best, np.diff(np.append(bounds[filled], len(word))))) & (toxic[text] == 1))
-        speaks = np.bincount(word[top], minlength=len(sample)) * (clean_in == 0)
+        own = scores[word[spoken]]
+        worst = np.repeat(np.maximum.reduceat(own, heads), np.diff(np.append(heads, len(spoken))))
+        speaks = np.bincount(word[spoken[own == worst]], minlength=len(sample)) * (clean_in == 0)
         if (toxic_in[speaks > 0] > 1).any():
             speaks *= toxic_in > 1  # a word of one text alone says little
         hard = clean[np.argsort(-scores[clean], kind="stable")[:CLEAN_WORDS]]
@@ -181,10 +185,9 @@ def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds:
         weight = np.where(sign > 0, speaks[used] / max(1, speaks.sum()), 1 / max(1, (sign < 0).sum())) * 1000
         beta = _fit_machine(features[used], sign, weight)
         scores = features @ beta
-    weights = table @ (whiten @ beta[:-1])
-    worst = np.zeros(len(toxic))
-    worst[filled] = np.maximum.reduceat((scores - beta[-1])[word], bounds[filled])
-    return ToxicityModel(weights, *_fit_line(worst, toxic))
+    raw = ToxicityModel(table @ (whiten @ beta[:-1]), 1.0, 0.0)
+    worst = np.concatenate([raw.odds(texts.slice(low, 500)) for low in range(0, len(texts), 500)])
+    return ToxicityModel(raw.weights, *_fit_line(worst, toxic))
 
 
 def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
