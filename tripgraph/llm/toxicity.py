@@ -195,8 +195,18 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     known = labels.filter("toxic IN (0, 1)").select("doc_id", "toxic")
     share = min(1.0, sample_rows / max(1, known.count()))
     picked = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = documents.select("doc_id", "text").join(picked, "doc_id").orderBy("doc_id").toArrow()
-    return fit(rows["text"], rows["toxic"].to_numpy().astype(np.int64))
+    rows = documents.select("doc_id", "text").join(picked, "doc_id")
+
+    def fit_sample(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("doc_id")
+        model = fit(sample["text"], sample["toxic"].to_numpy().astype(np.int64))
+        return pa.table({"weights": [model.weights.tobytes()], "slope": [model.slope], "offset": [model.offset]})
+
+    # The sample is bounded, so one task fits it; the driver only sees the weights.
+    fitted = rows.groupBy(F.lit(0)).applyInArrow(fit_sample, "weights binary, slope double, offset double").first()
+    if fitted is None:
+        return ToxicityModel(np.zeros(_CODES), 0.0, 0.0)
+    return ToxicityModel(np.frombuffer(bytes(fitted["weights"]), np.float64), fitted["slope"], fitted["offset"])
 
 
 def held_out_scores(documents: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
