@@ -197,13 +197,15 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     picked = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = documents.select("doc_id", "text").join(picked, "doc_id")
 
-    def fit_sample(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("doc_id")
-        model = fit(sample["text"], sample["toxic"].to_numpy().astype(np.int64))
-        return pa.table({"weights": [model.weights.tobytes()], "slope": [model.slope], "offset": [model.offset]})
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if read := [batch for batch in batches if len(batch)]:
+            sample = pa.Table.from_batches(read).sort_by("doc_id")
+            model = fit(sample["text"], sample["toxic"].to_numpy().astype(np.int64))
+            row = {"weights": [model.weights.tobytes()], "slope": [model.slope], "offset": [model.offset]}
+            yield pa.RecordBatch.from_pydict(row)
 
     # The sample is bounded, so one task fits it; the driver only sees the weights.
-    fitted = rows.groupBy(F.lit(0)).applyInArrow(fit_sample, "weights binary, slope double, offset double").first()
+    fitted = rows.repartition(1).mapInArrow(fit_sample, "weights binary, slope double, offset double").first()
     if fitted is None:
         return ToxicityModel(np.zeros(_CODES), 0.0, 0.0)
     return ToxicityModel(np.frombuffer(bytes(fitted["weights"]), np.float64), fitted["slope"], fitted["offset"])
