@@ -96,11 +96,10 @@ def _records(documents: DataFrame, size: int, percent: int) -> DataFrame:
     return cut_lineage(shared.map_text(documents, describe, schema))
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    # Sizes n and the places of a common shingle in both global orders leave room for enough overlap.
-    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    needed = F.ceil((n_a + n_b) * percent / (100 + percent))
-    return (F.col(f"{a}.place") <= n_a - needed) & (F.col(f"{b}.place") <= n_b - needed)
+def _slack(n: Column, place: Column, percent: int) -> Column:
+    # A pair that first meets in a shingle at this place of an n-shingle record overlaps in n - place at most.
+    # That is enough for the threshold if the slack reaches percent times the other record's size.
+    return n * 100 - place * (100 + percent)
 
 
 def _links(pairs: DataFrame, records: DataFrame, percent: int) -> DataFrame:
@@ -137,11 +136,13 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
         .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "unshared", "typical", "keys", "fragments")
     )
     keys = records.select("id", "n", "typical", "unshared", F.posexplode("keys").alias("place", "gram"))
-    member = F.struct("typical", "id", "n", (F.col("unshared") + F.col("place")).alias("place"))
+    slack = _slack(F.col("n"), F.col("unshared") + F.col("place"), percent)
+    member = F.struct("typical", "id", "n", slack.alias("slack"))
     postings = cut_lineage(keys.select("gram", member.alias("a")))
 
     def pairs(candidates: DataFrame) -> DataFrame:
-        return candidates.filter(_may_link("a", "b", percent)).select(
+        enough = (F.col("a.slack") >= F.col("b.n") * percent) & (F.col("b.slack") >= F.col("a.n") * percent)
+        return candidates.filter(enough).select(
             F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b")
         ).distinct()
 
@@ -152,8 +153,12 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
     near = connected_components(found, nodes).select(F.col("id").alias("node"), "component")
 
     tagged = cut_lineage(postings.join(near, F.col("a.id") == F.col("node")).select("gram", "a", "component"))
-    present = tagged.select("gram", F.col("component").alias("other")).distinct()
-    lower = tagged.join(present, "gram").filter("component < other").select("gram", "a", F.col("other").alias("component"))
+    # A record goes on to another component only if that has a member it could link with.
+    present = tagged.groupBy("gram", F.col("component").alias("other")).agg(
+        F.min("a.n").alias("least"), F.max("a.slack").alias("most")
+    )
+    possible = (F.col("a.slack") >= F.col("least") * percent) & (F.col("most") >= F.col("a.n") * percent)
+    lower = tagged.join(present, "gram").filter((F.col("component") < F.col("other")) & possible).select("gram", "a", F.col("other").alias("component"))
     across = lower.join(tagged.withColumnRenamed("a", "b"), ["gram", "component"])
     linked = cut_lineage(found.unionByName(_links(pairs(across), records, percent)))
     groups = connected_components(linked, nodes)
