@@ -22,7 +22,8 @@ MODULES = [trips, links, deliveries, results]
 def find_job(name: str):
     for module in MODULES:
         job = getattr(module, name, None)
-        if callable(job) and not name.startswith("_"):
+        # Job modules also import operators, some of the same name.
+        if callable(job) and not name.startswith("_") and job.__module__ == module.__name__:
             return job
     raise SystemExit(f"unknown job {name!r}")
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The stored trip time format, and the ISO variant some feeds send.
-SLASH_SHAPE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SLASH_SHAPE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def _ntz_from_fixed_text(text: Column) -> Column:
@@ -38,6 +38,11 @@ def readable_time(text: Column | str) -> Column:
     )
 
 
+def clock_hour(time: Column) -> Column:
+    """The start of the hour of a zone-less time. ``date_trunc`` would go through the session's time zone."""
+    return time - F.make_dt_interval(mins=F.minute(time), secs=F.second(time))
+
+
 def seconds_between(start: Column, stop: Column) -> Column:
     """Whole seconds from ``start`` to ``stop`` (may be negative)."""
     return F.timestamp_diff("SECOND", start, stop)

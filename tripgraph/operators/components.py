@@ -46,7 +46,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def connected_components(
-    pairs: DataFrame, nodes: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 1_000
+    pairs: DataFrame, nodes: DataFrame, a: str = "a", b: str = "b"
 ) -> DataFrame:
     """``(id, component)`` for every node in ``nodes`` (column ``id``).
 
@@ -60,12 +60,10 @@ def connected_components(
         .distinct()
     )
     edges = cut_lineage(edges)
-    for _ in range(max_rounds):
+    while True:
         edges = cut_lineage(_small_star(_large_star(edges)))
         if _is_star_forest(edges):
             break
-    else:
-        raise RuntimeError("connected components did not converge within the round limit")
     labels = edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return nodes.select("id").join(labels, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")

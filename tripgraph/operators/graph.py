@@ -207,7 +207,7 @@ def triangle_counts(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def core_numbers(pairs: DataFrame, nodes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def core_numbers(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """k-core number of every node of an undirected graph of ``(node_a, node_b)`` pairs.
 
     Distributed h-index iteration: every node starts at its degree and
@@ -219,7 +219,7 @@ def core_numbers(pairs: DataFrame, nodes: DataFrame, max_rounds: int = 10_000) -
     """
     ends = cut_lineage(both_directions(pairs))
     core = cut_lineage(ends.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("core")))
-    for _ in range(max_rounds):
+    while True:
         own = core.select(F.col("id").alias("src"), F.col("core").alias("own"))
         theirs = core.select(F.col("id").alias("dst"), F.col("core").alias("val"))
         seen = ends.join(theirs, "dst").join(own, "src").select(
@@ -239,6 +239,4 @@ def core_numbers(pairs: DataFrame, nodes: DataFrame, max_rounds: int = 10_000) -
         core = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("core numbers did not converge within the round limit")
     return nodes.join(core, "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))

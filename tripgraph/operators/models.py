@@ -17,7 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgraph.functions.times import readable_time
+from tripgraph.functions.times import clock_hour, readable_time
 from tripgraph.operators.usage import haversine_km
 
 def held_out() -> Column:
@@ -131,7 +131,7 @@ def forecast_hourly_departures(trips: DataFrame, train_until: str, horizon_hours
     """
     start = readable_time("start_time")
     hourly = (
-        trips.select("start_station_id", F.date_trunc("hour", start).alias("hour"))
+        trips.select("start_station_id", clock_hour(start).alias("hour"))
         .filter(F.col("start_station_id").isNotNull() & F.col("hour").isNotNull())
         .groupBy("start_station_id", "hour")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -19,8 +19,8 @@ from tripgraph.functions.times import strict_time
 from tripgraph.session import cut_lineage
 from tripgraph.sources.trips import TRIP_FIELDS
 
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
-DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
+DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 NULL_MARKERS = ["", "\\N"]
 
 _INDEX = {name: i for i, (name, _) in enumerate(TRIP_FIELDS)}
@@ -51,7 +51,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     Output: ``source_file, line_no, line`` (as stored), ``reason`` (NULL when
     valid) and one typed column per trip field.
     """
-    prepared = F.regexp_replace(F.regexp_replace(F.col("line"), r"^\uFEFF", ""), r"\r$", "")
+    prepared = F.regexp_replace(F.regexp_replace(F.col("line"), r"^\uFEFF", ""), r"\r\z", "")
     # A line is identified by (source_file, line_no); sources never repeat that key.
     base = (
         lines.withColumn("_text", prepared)

@@ -13,6 +13,7 @@ with extending paths, so relaxation reaches the unique best path.
 
 from __future__ import annotations
 
+import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +70,7 @@ def _relax(state: DataFrame, offers: DataFrame, keys: list[str], value: str) ->
     )
 
 
-def shortest_paths(adjacency: DataFrame, nodes: DataFrame, source, max_rounds: int = 100_000) -> DataFrame:
+def shortest_paths(adjacency: DataFrame, nodes: DataFrame, source) -> DataFrame:
     """``(id, cost, path)`` for every node: least total weight from ``source`` and its path.
 
     ``path`` is the node ids joined by ``-``; unreached nodes get NULLs.
@@ -90,7 +91,7 @@ def shortest_paths(adjacency: DataFrame, nodes: DataFrame, source, max_rounds: i
             F.lit(True).alias("fresh"),
         )
     )
-    for _ in range(max_rounds):
+    while True:
         frontier = state.filter("fresh").select("id", "best")
         reached = frontier.join(adjacency, frontier["id"] == adjacency["src"]).select(
             F.col("dst").alias("id"),
@@ -102,8 +103,6 @@ def shortest_paths(adjacency: DataFrame, nodes: DataFrame, source, max_rounds: i
         state = cut_lineage(_relax(state, offers, ["id"], "best"))
         if state.filter("fresh").limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError("shortest paths did not converge within the round limit")
     return nodes.select("id").join(state, "id", "left").select(
         "id",
         F.col("best.cost").alias("cost"),
@@ -111,7 +110,7 @@ def shortest_paths(adjacency: DataFrame, nodes: DataFrame, source, max_rounds: i
     )
 
 
-def least_costs(adjacency: DataFrame, nodes: DataFrame, sources: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def least_costs(adjacency: DataFrame, nodes: DataFrame, sources: DataFrame) -> DataFrame:
     """``(origin, id, cost)`` for every node reachable from every origin in ``sources`` (column ``id``).
 
     Costs only, no paths; all origins relax together in one frontier.
@@ -121,7 +120,7 @@ def least_costs(adjacency: DataFrame, nodes: DataFrame, sources: DataFrame, max_
     state = cut_lineage(
         sources.select(F.col("id").alias("origin"), "id", F.lit(0).cast("long").alias("cost"), F.lit(True).alias("fresh")).distinct()
     )
-    for _ in range(max_rounds):
+    while True:
         frontier = state.filter("fresh")
         offers = (
             frontier.join(adjacency, frontier["id"] == adjacency["src"])
@@ -132,12 +131,10 @@ def least_costs(adjacency: DataFrame, nodes: DataFrame, sources: DataFrame, max_
         state = cut_lineage(_relax(state, offers, ["origin", "id"], "cost"))
         if state.filter("fresh").limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError("least costs did not converge within the round limit")
     return state.select("origin", "id", "cost")
 
 
-def hop_distances(adjacency: DataFrame, nodes: DataFrame, source, max_rounds: int = 100_000) -> DataFrame:
+def hop_distances(adjacency: DataFrame, nodes: DataFrame, source) -> DataFrame:
     """``(id, hops)``: fewest edges from ``source`` (breadth-first), NULL when unreachable."""
     spark: SparkSession = adjacency.sparkSession
     _require_nodes(nodes, [source])
@@ -147,7 +144,7 @@ def hop_distances(adjacency: DataFrame, nodes: DataFrame, source, max_rounds: in
             F.lit(source).cast(nodes.schema["id"].dataType).alias("id"), F.lit(0).alias("hops"), F.lit(True).alias("fresh")
         )
     )
-    for depth in range(1, max_rounds + 1):
+    for depth in itertools.count(1):
         frontier = state.filter("fresh")
         offers = (
             frontier.join(links, frontier["id"] == links["src"])
@@ -158,6 +155,4 @@ def hop_distances(adjacency: DataFrame, nodes: DataFrame, source, max_rounds: in
         state = cut_lineage(_relax(state, offers, ["id"], "hops"))
         if state.filter("fresh").limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError("breadth-first search did not finish within the round limit")
     return nodes.select("id").join(state, "id", "left").select("id", F.col("hops").cast("int").alias("hops"))

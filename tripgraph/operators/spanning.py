@@ -18,7 +18,7 @@ from tripgraph.operators.ordering import number_rows
 from tripgraph.session import cut_lineage
 
 
-def _root_pointers(best: DataFrame, max_rounds: int) -> DataFrame:
+def _root_pointers(best: DataFrame) -> DataFrame:
     """``(c, p)``: the root component every component merges into this round."""
     ptr = best.select("c", F.col("e.other").alias("p"))
     # Two components that picked the same edge point at each other; the smaller becomes the root.
@@ -33,17 +33,16 @@ def _root_pointers(best: DataFrame, max_rounds: int) -> DataFrame:
         up = ptr.select(F.col("c").alias("p"), F.col("p").alias("pp"))
         return ptr.join(up, "p", "left").select("c", F.coalesce("pp", "p").alias("p"))
 
-    for _ in range(max_rounds):
+    while True:
         once = jump(ptr)
         up = once.select(F.col("c").alias("p"), F.col("p").alias("pp"))
         jumped = cut_lineage(once.join(up, "p", "left").select("c", "p", F.coalesce("pp", "p").alias("np")))
         if jumped.filter(F.col("np") != F.col("p")).limit(1).count() == 0:
             return jumped.select("c", "p")
         ptr = jumped.select("c", F.col("np").alias("p"))
-    raise RuntimeError("pointer jumping did not finish within the round limit")
 
 
-def spanning_forest(weighted_pairs: DataFrame, max_rounds: int = 1_000) -> DataFrame:
+def spanning_forest(weighted_pairs: DataFrame) -> DataFrame:
     """Edges ``(node_a, node_b, weight)`` of the unique minimum spanning forest.
 
     ``weighted_pairs`` holds one row per unordered pair (``node_a < node_b``)
@@ -59,7 +58,7 @@ def spanning_forest(weighted_pairs: DataFrame, max_rounds: int = 1_000) -> DataF
         F.col("node_b").alias("b"),
     )
     picked: list[DataFrame] = []
-    for _ in range(max_rounds):
+    while True:
         edges = cut_lineage(edges)
         if edges.limit(1).count() == 0:
             break
@@ -71,7 +70,7 @@ def spanning_forest(weighted_pairs: DataFrame, max_rounds: int = 1_000) -> DataF
         )
         # ``best`` is already written, so its picked edges are read from there at the end.
         picked.append(best.select(F.col("e.a").alias("node_a"), F.col("e.b").alias("node_b"), F.col("e.w").alias("weight")))
-        ptr = _root_pointers(best, max_rounds)
+        ptr = _root_pointers(best)
         relabelled = (
             edges.join(ptr.select(F.col("c").alias("ca"), F.col("p").alias("na")), "ca")
             .join(ptr.select(F.col("c").alias("cb"), F.col("p").alias("nb")), "cb")
@@ -80,8 +79,6 @@ def spanning_forest(weighted_pairs: DataFrame, max_rounds: int = 1_000) -> DataF
         edges = relabelled.groupBy(F.least("na", "nb").alias("ca"), F.greatest("na", "nb").alias("cb")).agg(
             F.min(F.struct("w", "a", "b")).alias("k")
         ).select("ca", "cb", F.col("k.w").alias("w"), F.col("k.a").alias("a"), F.col("k.b").alias("b"))
-    else:
-        raise RuntimeError("Borůvka rounds did not finish within the round limit")
     spark: SparkSession = weighted_pairs.sparkSession
     if not picked:
         return spark.createDataFrame([], weighted_pairs.select("node_a", "node_b", "weight").schema)
@@ -143,7 +140,7 @@ def _rank_list(succ: DataFrame, rounds: int) -> DataFrame:
     return state.filter(F.col("nxt").isNull()).select("idx", "dist")
 
 
-def tree_paths(forest: DataFrame, nodes: DataFrame, source, max_rounds: int = 64) -> DataFrame:
+def tree_paths(forest: DataFrame, nodes: DataFrame, source) -> DataFrame:
     """``(id, cost, path)`` along the forest from ``source``; other trees get NULLs.
 
     The tree is rooted at ``source`` without walking it level by level: an
@@ -191,12 +188,10 @@ def tree_paths(forest: DataFrame, nodes: DataFrame, source, max_rounds: int = 64
             F.when(done, F.col("seg")).otherwise(F.concat("seg2", "seg")).alias("seg"),
         )
 
-    for _ in range(max_rounds):
+    while True:
         if state.filter(F.col("anc").isNotNull()).limit(1).count() == 0:
             break
         state = cut_lineage(climb(climb(state)))
-    else:
-        raise RuntimeError("pointer doubling did not finish within the round limit")
     return nodes.select("id").join(state, "id", "left").select(
         "id", "cost", F.array_join(F.transform("seg", lambda x: x.cast("string")), "-").alias("path")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripgraph.functions.times import readable_time, seconds_between
+from tripgraph.functions.times import clock_hour, readable_time, seconds_between
 from tripgraph.operators.ordering import running_sum
 
 EARTH_RADIUS_KM = 6371.0
@@ -137,7 +137,7 @@ def hourly_station_departures(trips: DataFrame) -> DataFrame:
     """Departures per station name and clock hour (start time truncated, no zone)."""
     start = readable_time("start_time")
     return (
-        trips.select(F.col("start_station_name").alias("station"), F.date_trunc("hour", start).alias("hour"))
+        trips.select(F.col("start_station_name").alias("station"), clock_hour(start).alias("hour"))
         .filter(F.col("station").isNotNull() & F.col("hour").isNotNull())
         .groupBy("station", "hour")
         .agg(F.count(F.lit(1)).alias("departures"))
