@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripgraph.operators.quality import rows_per_rule
 from tripgraph.session import cut_lineage
 
 
@@ -106,47 +107,31 @@ def node_degrees(links: DataFrame) -> DataFrame:
 def link_validation(links: DataFrame) -> DataFrame:
     """Counts of link rows breaking each rule of a clean undirected weighted graph.
 
-    The row-level rules are one scalar aggregate; repeated rows, parallel
-    weights and one-way pairs each need a grouping. All eight rules are
-    always present.
+    One scan: rows are grouped into copies, then by unordered pair, then summed.
+    All eight rules are always present.
     """
-    s, t, w = F.col("source"), F.col("target"), F.col("weight")
-    row_rules = links.agg(
-        F.count_if(s.isNull() | t.isNull()).alias("null_endpoint"),
-        F.count_if(w.isNull()).alias("null_weight"),
-        F.count_if(w < 0).alias("negative_weight"),
-        F.count_if(w == 0).alias("zero_weight"),
-        F.count_if(s == t).alias("self_loop"),
-    )
-    repeated = (
+    s, t, w, n = F.col("source"), F.col("target"), F.col("weight"), F.col("n")
+    row_rules = {
+        "null_endpoint": s.isNull() | t.isNull(),
+        "null_weight": w.isNull(),
+        "negative_weight": w < 0,
+        "zero_weight": w == 0,
+        "self_loop": s == t,
+    }
+    between = F.when(s != t, w)
+    pairs = (
         links.groupBy("source", "target", "weight")
         .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_row"))
-    )
-    parallel = (
-        links.filter(s.isNotNull() & t.isNotNull() & (s != t) & w.isNotNull())
-        .groupBy(F.least(s, t).alias("a"), F.greatest(s, t).alias("b"))
-        .agg(F.count_distinct("weight").alias("k"))
-        .agg(F.count_if(F.col("k") > 1).alias("parallel_weights"))
+        .groupBy(F.least(s, t), F.greatest(s, t))
+        .agg(
+            *[F.sum(F.when(broken, n).otherwise(0)).alias(rule) for rule, broken in row_rules.items()],
+            F.sum(n - 1).alias("repeated_row"),
+            F.coalesce(F.min(between) < F.max(between), F.lit(False)).cast("long").alias("parallel_weights"),
+            (F.count_if(s < t).cast("boolean") != F.count_if(s > t).cast("boolean")).cast("long").alias("one_way"),
+        )
     )
-    directed = links.filter(s.isNotNull() & t.isNotNull() & (s != t)).select(s.alias("s"), t.alias("t")).distinct()
-    reverse = directed.select(F.col("t").alias("s"), F.col("s").alias("t"))
-    one_way = directed.join(reverse, ["s", "t"], "left_anti").agg(F.count(F.lit(1)).alias("one_way"))
-    rules = [
-        ("null_endpoint", row_rules),
-        ("null_weight", row_rules),
-        ("negative_weight", row_rules),
-        ("zero_weight", row_rules),
-        ("self_loop", row_rules),
-        ("repeated_row", repeated),
-        ("parallel_weights", parallel),
-        ("one_way", one_way),
-    ]
-    out = None
-    for name, frame in rules:
-        row = frame.select(F.lit(name).alias("rule"), F.col(name).cast("long").alias("rows"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    rules = [*row_rules, "repeated_row", "parallel_weights", "one_way"]
+    return rows_per_rule(pairs.agg(*[F.coalesce(F.sum(rule), F.lit(0)).alias(rule) for rule in rules]))
 
 
 def station_travel_graph(trips: DataFrame) -> DataFrame:

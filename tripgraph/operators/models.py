@@ -93,8 +93,9 @@ def predict_customers(trips: DataFrame) -> DataFrame:
     day, day of week and rider profile fields.
     """
     labelled = trips.filter(F.col("user_type").isin("Subscriber", "Customer"))
-    data = _start_features(labelled.drop("user_type").withColumn("user_type", F.lit(None).cast("string")))
-    data = data.join(labelled.select("trip_id", (F.col("user_type") == "Customer").cast("double").alias("label")), "trip_id")
+    label = (F.col("user_type") == "Customer").cast("double")
+    # The features must not see the rider type, which is the label here.
+    data = _start_features(labelled.withColumns({"label": label, "user_type": F.lit(None).cast("string")}))
     duration = F.col("trip_duration").cast("double")
     data = data.withColumns(
         {
@@ -171,8 +172,10 @@ def station_zones(trips: DataFrame, docks: DataFrame, zones: int = 20, seed: int
     trip-weighted mean position of its destinations, both standardised, so
     stations that are close and exchange riders fall together. K-means
     (Spark ML, distributed Lloyd iterations) assigns ``zones`` groups.
+    A station without departures to the catalog goes by its position alone.
     Output: ``station_id, station_name, zone, departures, in_zone_share``, the
-    last being the share of the station's departures that stay in its zone.
+    last being the share of the station's departures that stay in its zone,
+    NULL without departures.
     """
     places = docks.select("station_id", "station_name", "latitude", "longitude")
     rides = trips.filter(F.col("start_station_id").isNotNull() & F.col("stop_station_id").isNotNull())
@@ -187,10 +190,11 @@ def station_zones(trips: DataFrame, docks: DataFrame, zones: int = 20, seed: int
             F.sum("n").alias("departures"),
         )
     )
-    stations = places.join(reach, "station_id").select(
-        "station_id", "station_name", "departures",
-        F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon"),
-        "dest_lat", "dest_lon",
+    lat, lon = F.col("latitude").cast("double"), F.col("longitude").cast("double")
+    stations = places.join(reach, "station_id", "left").select(
+        "station_id", "station_name", F.coalesce("departures", F.lit(0)).alias("departures"),
+        lat.alias("lat"), lon.alias("lon"),
+        F.coalesce("dest_lat", lat).alias("dest_lat"), F.coalesce("dest_lon", lon).alias("dest_lon"),
     )
     pipeline = Pipeline(
         stages=[
@@ -209,5 +213,5 @@ def station_zones(trips: DataFrame, docks: DataFrame, zones: int = 20, seed: int
     )
     return assigned.join(kept, "station_id", "left").select(
         "station_id", "station_name", F.col("zone").cast("int").alias("zone"), "departures",
-        (F.coalesce("inside", F.lit(0)) / F.col("departures")).alias("in_zone_share"),
+        F.try_divide(F.coalesce("inside", F.lit(0)), "departures").alias("in_zone_share"),
     )

@@ -14,28 +14,18 @@ COORDINATES = [
     "stop_station_longitude",
 ]
 
-RULES = [
-    "null_start_time",
-    "bad_start_time",
-    "bad_stop_time",
-    "null_bike",
-    "null_duration",
-    "negative_duration",
-    "null_stop_station",
-    "null_coordinates",
-    "zero_coordinates",
-    "unknown_station",
-    "repeated_row",
-    "resent_trip",
-]
+
+def rows_per_rule(counts: DataFrame) -> DataFrame:
+    """Turn the single row of ``counts``, one column per rule, into ``(rule, rows)`` rows."""
+    return counts.unpivot([], counts.columns, "rule", "rows")
 
 
 def ride_validation(rides: DataFrame, docks: DataFrame) -> DataFrame:
     """``(rule, rows)`` for all twelve rules, every rule always present.
 
-    Row rules are one scalar aggregate. ``unknown_station`` looks both ends up
-    in the catalog; ``repeated_row`` and ``resent_trip`` group whole rows and
-    trip ids respectively.
+    Row rules are one scalar aggregate over one scan, with both station ids
+    looked up in the catalog. ``repeated_row`` and ``resent_trip`` share a second
+    scan, grouped by whole rows and then by trip id.
     """
     known = docks.select(F.col("station_id").alias("_id")).distinct().withColumn("_known", F.lit(True))
     flagged = (
@@ -62,22 +52,16 @@ def ride_validation(rides: DataFrame, docks: DataFrame) -> DataFrame:
         F.count_if(any_zero).alias("zero_coordinates"),
         F.count_if(unknown).alias("unknown_station"),
     )
-    repeated = (
-        rides.groupBy(*rides.columns)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_row"))
-    )
-    resent = (
-        rides.groupBy("trip_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.count_if(F.col("n") > 1).alias("resent_trip"))
+    copies = rides.groupBy(*rides.columns).agg(F.count(F.lit(1)).alias("n"))
+    deliveries = (
+        copies.groupBy("trip_id")
+        .agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("repeats"))
+        .agg(
+            F.coalesce(F.sum("repeats"), F.lit(0)).alias("repeated_row"),
+            F.count_if(F.col("n") > 1).alias("resent_trip"),
+        )
     )
-    out = None
-    for rule in RULES:
-        frame = repeated if rule == "repeated_row" else resent if rule == "resent_trip" else row_rules
-        row = frame.select(F.lit(rule).alias("rule"), F.col(rule).cast("long").alias("rows"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    return rows_per_rule(row_rules).unionByName(rows_per_rule(deliveries))
 
 
 def time_format_errors(rides: DataFrame) -> DataFrame:

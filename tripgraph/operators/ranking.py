@@ -33,7 +33,8 @@ def pagerank(
         raise ValueError("PageRank needs at least one round")
     links = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter(
         F.col("u").isNotNull() & F.col("v").isNotNull()
-    ).distinct()
+    )
+    links = cut_lineage(links.distinct())
     degree = links.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
     shares = cut_lineage(links.join(degree, "u"))
     vertices = cut_lineage(degree.select(F.col("u").alias("id")))

@@ -4,20 +4,21 @@ A bike's trips are ordered by readable start time, then ``trip_id``. Instead of
 a window partitioned by bike (one task per bike, however many trips it has),
 every trip gets its global position in the (bike, start, trip) order. The next
 trip of a bike is then the row at the next position with the same bike, an
-equi-join on a unique key, and a run of k trips is a group of at most k rows.
+equi-join on a unique key, and runs of trips are read within blocks of that order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripgraph.functions.times import readable_time, seconds_between
 from tripgraph.operators.ordering import number_rows
 
 SEQ = "_seq"
+BLOCK_ROWS = 10_000
 MOVE_COLUMNS = ["start_time", "start_station_name", "stop_time", "stop_station_name"]
 LEG_FIELDS = ["start_time", "stop_time", "start_station_name", "stop_station_name"]
 
@@ -128,29 +129,25 @@ def station_relocation_balance(moves: DataFrame) -> DataFrame:
 def trip_runs(ordered: DataFrame, size: int, fields: Sequence[str]) -> DataFrame:
     """Every ordered trip with the next ``size - 1`` trips of its bike.
 
-    Each trip is copied as leg ``j`` of the runs starting ``j`` positions
-    earlier (j < size); grouping by run start gives groups of at most ``size``
-    rows. Output: ``bike_id``, ``trip_id`` and ``legs`` (array of structs with
-    ``fields``), where legs of other bikes are already removed, so a run near
-    the end of a bike's history is shorter than ``size``.
+    The riding order is cut into blocks of ``BLOCK_ROWS`` positions, each read
+    together with the first ``size - 1`` trips of the next one, so a run may
+    cross blocks and every window stays small however many trips a bike has.
+    Output: ``bike_id``, ``trip_id`` and ``legs`` (array of structs with
+    ``fields``); a run near the end of a bike's history is shorter than ``size``.
     """
     if size < 1:
         raise ValueError("a run needs at least one trip")
-    leg = F.struct(F.col("bike_id"), F.col("trip_id"), *[F.col(c) for c in fields])
-    copies = ordered.select(
-        F.col(SEQ), F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("_j"), leg.alias("_leg")
-    ).withColumn("_run", F.col(SEQ) - F.col("_j"))
-    runs = copies.filter(F.col("_run") >= 0).groupBy("_run").agg(
-        F.sort_array(F.collect_list(F.struct("_j", "_leg"))).alias("_legs")
+    block = F.floor(F.col(SEQ) / BLOCK_ROWS)
+    also_before = F.when(F.col(SEQ) % BLOCK_ROWS < size - 1, F.array(block, block - 1)).otherwise(F.array(block))
+    leg = F.struct("bike_id", "trip_id", *fields)
+    onwards = Window.partitionBy("_block").orderBy(SEQ).rowsBetween(0, size - 1)
+    runs = (
+        ordered.select("bike_id", "trip_id", SEQ, leg.alias("_leg"), F.explode(also_before).alias("_block"))
+        .withColumn("_legs", F.collect_list("_leg").over(onwards))
+        .filter(F.col("_block") == block)
     )
-    first = F.col("_legs")[0]["_leg"]
     return runs.select(
-        first["bike_id"].alias("bike_id"),
-        first["trip_id"].alias("trip_id"),
-        F.transform(
-            F.filter("_legs", lambda x: x["_leg"]["bike_id"] == first["bike_id"]),
-            lambda x: x["_leg"],
-        ).alias("legs"),
+        "bike_id", "trip_id", F.filter("_legs", lambda x: x["bike_id"] == F.col("bike_id")).alias("legs")
     )
 
 

@@ -9,6 +9,7 @@ from tripgraph.operators import approx, graph, models, ranking, reports, sequenc
 from tripgraph.operators.components import connected_components
 from tripgraph.operators.curate import latest_trips, latest_trips_where
 from tripgraph.operators.paths import shortest_paths
+from tripgraph.session import cut_lineage
 from tripgraph.sources.tables import read_table
 
 DEFAULT_BIKE = 35143
@@ -152,7 +153,7 @@ def station_shortest_times(spark: SparkSession, data_dir: str, terminal: str = M
     found = docks.filter(F.col("station_name") == F.lit(terminal)).select("station_id").first()
     if found is None:
         raise ValueError(f"no catalog station named {terminal!r}")
-    travel = station_travel_graph(spark, data_dir)
+    travel = cut_lineage(station_travel_graph(spark, data_dir))
     adjacency = travel.select(F.col("source").alias("src"), F.col("target").alias("dst"), "weight")
     nodes = travel.select(F.col("source").alias("id")).distinct()
     paths = shortest_paths(adjacency, nodes, found["station_id"])
@@ -296,20 +297,21 @@ MODEL_COLUMNS = [
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted duration of held-out trips from what is known when they start."""
-    return models.predict_durations(curated(spark, data_dir, MODEL_COLUMNS))
+    return models.predict_durations(cut_lineage(curated(spark, data_dir, MODEL_COLUMNS)))
 
 
 def user_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted probability that a held-out trip was ridden by a casual customer."""
-    return models.predict_customers(curated(spark, data_dir, MODEL_COLUMNS))
+    return models.predict_customers(cut_lineage(curated(spark, data_dir, MODEL_COLUMNS)))
 
 
 def station_demand_forecast(spark: SparkSession, data_dir: str, train_until: str = "2031-07-25 00:00:00") -> DataFrame:
     """Hourly departures per station for the week after ``train_until``."""
-    return models.forecast_hourly_departures(curated(spark, data_dir, ["start_station_id", "start_time"]), train_until)
+    trips = cut_lineage(curated(spark, data_dir, ["start_station_id", "start_time"]))
+    return models.forecast_hourly_departures(trips, train_until)
 
 
 def station_zones(spark: SparkSession, data_dir: str, zones: int = 20) -> DataFrame:
     """Rebalancing zones of catalog stations from position and shared traffic."""
-    trips = curated(spark, data_dir, ["start_station_id", "stop_station_id"])
+    trips = cut_lineage(curated(spark, data_dir, ["start_station_id", "stop_station_id"]))
     return models.station_zones(trips, read_table(spark, data_dir, "docks"), zones)

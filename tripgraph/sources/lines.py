@@ -14,6 +14,9 @@ from tripgraph.session import cut_lineage
 
 __all__ = ["number_rows", "read_result_lines", "write_result_lines"]
 
+BLOCK_LINES = 10_000
+
+
 def read_result_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read UTF-8 text files as ``(file_name, line_no, line)``, numbered from 1 per file.
 
@@ -48,13 +51,18 @@ def read_result_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_result_lines(df: DataFrame, path: str, line_col: str = "line", order_col: str = "line_no") -> None:
     """Write ``line_col`` in ``order_col`` order as one UTF-8 text file under ``path``.
 
-    The sort runs distributed; only the final concatenation into a single part
-    file is serial, which is inherent to producing one ordered file.
+    ``order_col`` holds consecutive numbers. Blocks of lines are sorted and joined
+    in parallel; the one task that writes the file only puts the blocks in order.
     """
+    numbered = F.struct(F.col(order_col).alias("at"), F.coalesce(line_col, F.lit("")).alias("line"))
+    blocks = df.groupBy(F.floor(F.col(order_col) / BLOCK_LINES).alias("block")).agg(
+        F.sort_array(F.collect_list(numbered)).alias("lines")
+    )
     (
-        df.orderBy(order_col)
-        .select(F.col(line_col).alias("value"))
-        .coalesce(1)
+        blocks.select("block", F.array_join("lines.line", "\n").alias("value"))
+        .repartition(1)
+        .sortWithinPartitions("block")
+        .select("value")
         .write.mode("overwrite")
         .text(path)
     )
