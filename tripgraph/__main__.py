@@ -4,7 +4,8 @@
 
 ``job`` is a job name from :mod:`tripgraph.plans` (for example
 ``station_traffic`` or ``shortest_paths``). Reports (``*_report``) are written
-as one ordered UTF-8 text file; everything else as Parquet.
+as one ordered UTF-8 text file; everything else as Parquet. ``--files
+TABLE=FOLDER`` first stores a folder of text files as a table of ``data_dir``.
 """
 
 from __future__ import annotations
@@ -12,9 +13,12 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tripgraph.plans import deliveries, links, results, trips
+from tripgraph.session import cut_lineage
 from tripgraph.sources.lines import write_result_lines
+from tripgraph.sources.text_tables import store_text_table
 
 MODULES = [trips, links, deliveries, results]
 
@@ -34,12 +38,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("output")
     parser.add_argument("--checkpoint-dir", help="shared folder for iterative jobs, when the session names none")
+    parser.add_argument("--files", action="append", default=[], metavar="TABLE=FOLDER", help="text files to store as a table first")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tripgraph-{args.job}").getOrCreate()
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    for table, _, folder in (item.partition("=") for item in args.files):
+        store_text_table(spark, table, folder, args.data_dir)
     result = find_job(args.job)(spark, args.data_dir)
-    if args.job.endswith("_report"):
+    if args.job == "trip_file_reports":
+        result = cut_lineage(result)
+        for report in deliveries.TRIP_REPORTS:
+            write_result_lines(result.filter(F.col("report") == report), f"{args.output}/{report}")
+    elif args.job.endswith("_report"):
         write_result_lines(result, args.output)
     else:
         result.write.mode("overwrite").parquet(args.output)

@@ -44,13 +44,12 @@ def relocation_report(moves: DataFrame) -> DataFrame:
     """One bike's moves as ``Row(start_time=..., ...)`` lines in time order.
 
     ``moves`` are :func:`tripgraph.operators.sequences.relocations` rows for one
-    bike; they are ordered by the readable move start, then the move stop as
-    text, then riding order.
+    bike; they are ordered by the readable move start (others last), then the
+    move stop as text, then the line.
     """
     lines = moves.select(
         readable_time("start_time").alias("_at"),
         F.col("stop_time").alias("_to"),
-        "_seq",
         row_line(
             start_time=string_literal("start_time"),
             start_station_name=string_literal("start_station_name"),
@@ -58,10 +57,50 @@ def relocation_report(moves: DataFrame) -> DataFrame:
             stop_station_name=string_literal("stop_station_name"),
         ).alias("line"),
     )
-    order = [F.col("_at").asc_nulls_last(), F.col("_to").asc_nulls_last(), F.col("_seq")]
+    order = [F.col("_at").asc_nulls_last(), F.col("_to").asc_nulls_last(), F.col("line")]
     return number_rows(lines, order, name="line_no", start=1).select("line_no", "line")
 
 
+def trip_loops_report(loops: DataFrame) -> DataFrame:
+    """Loops as ``Row(bike_id=..., start_time_0=..., ...)`` lines by bike, first start and line.
+
+    ``loops`` are :func:`tripgraph.operators.sequences.trip_loops` rows of any size.
+    """
+    legs = {name: string_literal(name) for name in loops.columns if name != "bike_id"}
+    lines = loops.select(
+        "bike_id",
+        readable_time("start_time_0").alias("_at"),
+        row_line(bike_id=integer_literal("bike_id"), **legs).alias("line"),
+    )
+    return number_rows(lines, ["bike_id", "_at", "line"], name="line_no", start=1).select("line_no", "line")
+
+
+def shortest_paths_report(paths: DataFrame) -> DataFrame:
+    """``Row(id=..., cost=..., path='...')`` for every node, by id; unreached nodes show ``None``."""
+    path = F.coalesce(F.concat(F.lit("'"), "path", F.lit("'")), F.lit("None"))
+    lines = paths.select("id", row_line(id=integer_literal("id"), cost=integer_literal("cost"), path=path).alias("line"))
+    return number_rows(lines, ["id"], name="line_no", start=1).select("line_no", "line")
+
+
+def result_check_report(verdicts: DataFrame) -> DataFrame:
+    """A block of six lines per compared file, by file name, and three lines for the whole check.
+
+    ``verdicts`` are :func:`tripgraph.operators.reconcile.result_verdicts` rows.
+    """
+    rule = F.lit("-" * 58)
+    files = number_rows(verdicts.select("file_name", "passed"), ["file_name"], name="_file")
+    outcome = F.when(F.col("passed"), "Test passed!").otherwise("Test did not pass.")
+    block = F.array(rule, F.lit("Checking :"), "file_name", "file_name", F.lit(""), outcome)
+    overall = F.when(F.col("failed") == 0, "Congratulations, the code passed all the tests!").otherwise(
+        "Sorry, the output of some files is incorrect!"
+    )
+    total = files.agg(F.count(F.lit(1)).alias("_file"), F.count_if(~F.col("passed")).alias("failed"))
+    lines = files.select("_file", F.posexplode(block).alias("_at", "line")).unionByName(
+        total.select("_file", F.posexplode(F.array(rule, overall, rule)).alias("_at", "line"))
+    )
+    return lines.select((F.col("_file") * 6 + F.col("_at") + 1).alias("line_no"), "line")
+
+
 def pagerank_report(ranks: DataFrame, digits: int = 2) -> DataFrame:
     """``station_name=<name>; pagerank=<rank>`` by rounded rank descending, then name.
 

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripgraph.operators import quality
+from tripgraph.operators import quality, reports, sequences, usage
 from tripgraph.operators.curate import curated_rides
+from tripgraph.operators.graph import station_edges
 from tripgraph.operators.parsing import parse_trip_lines
+from tripgraph.operators.ranking import pagerank
+from tripgraph.session import cut_lineage
 from tripgraph.sources.tables import read_table
 
+DEFAULT_BIKE = 35143
+TRIP_REPORTS = ["traffic", "top_bikes", "relocations", "trip_loops", "station_rank"]
+
 
 def ingest_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated trips table: the latest delivered version of every trip."""
@@ -27,6 +36,21 @@ def ride_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected
 
 
+def trip_file_reports(spark: SparkSession, data_dir: str, bike_id: int = DEFAULT_BIKE) -> DataFrame:
+    """``(report, line_no, line)``: the five trip reports over the valid lines of raw trip files."""
+    trips = cut_lineage(parse_ride_files(spark, data_dir))
+    ranks = pagerank(station_edges(trips)).withColumnRenamed("id", "station_name")
+    made = [
+        reports.traffic_report(usage.station_traffic(trips)),
+        reports.top_bikes_report(usage.top_bikes(trips)),
+        reports.relocation_report(sequences.relocations(trips, bike_id)),
+        reports.trip_loops_report(sequences.trip_loops(trips)),
+        reports.pagerank_report(ranks),
+    ]
+    named = [lines.select(F.lit(name).alias("report"), "line_no", "line") for name, lines in zip(TRIP_REPORTS, made, strict=True)]
+    return reduce(DataFrame.unionByName, named)
+
+
 def ride_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of delivered trip records breaking each data quality rule."""
     return quality.ride_validation(read_table(spark, data_dir, "rides"), read_table(spark, data_dir, "docks"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgraph.operators import graph, ranking, spanning
+from tripgraph.operators import graph, ranking, reports, spanning
 from tripgraph.operators.components import component_sizes as sizes_of
 from tripgraph.operators.components import connected_components
 from tripgraph.operators.paths import hop_distances as hops_from
@@ -47,6 +47,11 @@ def shortest_paths(spark: SparkSession, data_dir: str, source: int = DEFAULT_SOU
     return paths_from(weighted_adjacency(rows), _nodes(rows), source)
 
 
+def shortest_paths_report(spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE) -> DataFrame:
+    """Least-cost paths from ``source`` as numbered ``Row(...)`` lines by node id."""
+    return reports.shortest_paths_report(shortest_paths(spark, data_dir, source))
+
+
 def directed_shortest_paths(spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE) -> DataFrame:
     """Least-cost paths from ``source`` following links only in their written direction."""
     rows = links(spark, data_dir)

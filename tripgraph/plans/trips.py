@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgraph.operators import approx, graph, models, ranking, reports, sequences, usage
+from tripgraph.operators import approx, graph, models, names, ranking, reports, sequences, stock, usage
 from tripgraph.operators.components import connected_components
 from tripgraph.operators.curate import latest_trips, latest_trips_where
 from tripgraph.operators.paths import shortest_paths
@@ -87,6 +87,11 @@ def trip_loops(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     return sequences.trip_loops(curated(spark, data_dir, SEQUENCE), size)
 
 
+def trip_loops_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed five-trip loops as numbered ``Row(...)`` lines."""
+    return reports.trip_loops_report(trip_loops(spark, data_dir))
+
+
 def loop_counts_by_size(spark: SparkSession, data_dir: str, max_size: int = 6) -> DataFrame:
     """Number of simple closed loops per loop size 1..``max_size``."""
     return sequences.loop_counts_by_size(curated(spark, data_dir, SEQUENCE), max_size)
@@ -160,6 +165,20 @@ def station_shortest_times(spark: SparkSession, data_dir: str, terminal: str = M
     return paths.select(F.col("id").alias("station_id"), "cost", "path")
 
 
+def nightly_station_stock(
+    spark: SparkSession, data_dir: str, first_day: str = "2031-05-01", last_day: str = "2031-07-31"
+) -> DataFrame:
+    """Bikes standing at every catalog station at the end of each day, and the docks left free."""
+    trips = curated(spark, data_dir, ["bike_id", *TIMES, "stop_station_id"])
+    return stock.nightly_station_stock(trips, read_table(spark, data_dir, "docks"), first_day, last_day)
+
+
+def station_name_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station name spelling found in trips, resolved to one catalog station."""
+    cols = ["start_station_id", "start_station_name", "stop_station_id", "stop_station_name"]
+    return names.station_name_map(curated(spark, data_dir, cols), read_table(spark, data_dir, "docks"))
+
+
 def station_traffic_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures and arrivals per station id, labelled with the catalog name."""
     trips = curated(spark, data_dir, ["start_station_id", "stop_station_id"])

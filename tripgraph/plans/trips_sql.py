@@ -315,7 +315,23 @@ SELECT trip_id, trip_duration, CAST(e AS BIGINT) AS elapsed_seconds FROM t
 WHERE trip_duration IS NOT NULL AND e IS NOT NULL AND abs(trip_duration - e) > 60"""
 
 # Jobs whose result SQL can state exactly, by job name.
+NIGHTLY_STATION_STOCK_SQL = f"""WITH {CURATED},
+days AS (SELECT CAST(unnest(generate_series(DATE '2031-05-01', DATE '2031-07-31', INTERVAL 1 DAY)) AS DATE) AS day),
+begun AS (
+  SELECT day, stop_station_id, {readable('stop_time')} AS sp
+  FROM trips JOIN days ON {readable('start_time')} < day + INTERVAL 1 DAY
+  WHERE bike_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY bike_id, day ORDER BY {readable('start_time')} DESC, trip_id DESC) = 1
+),
+standing AS (
+  SELECT stop_station_id AS station_id, day, count(*) AS bikes
+  FROM begun WHERE sp < day + INTERVAL 1 DAY GROUP BY ALL
+)
+SELECT station_id, day, coalesce(bikes, 0) AS bikes, capacity - coalesce(bikes, 0) AS free_docks
+FROM docks CROSS JOIN days LEFT JOIN standing USING (station_id, day)"""
+
 ORACLE_SQL = {
+    "nightly_station_stock": NIGHTLY_STATION_STOCK_SQL,
     "station_traffic": STATION_TRAFFIC_SQL,
     "top_bikes": TOP_BIKES_SQL,
     "bike_relocations": BIKE_RELOCATIONS_SQL,

@@ -24,7 +24,7 @@ def read_result_lines(spark: SparkSession, path: str) -> DataFrame:
     ``monotonically_increasing_id``; a line's number is its position inside the
     split plus the lines of earlier splits of the same file.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
