@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tripgraph.operators.curate import latest_trips_where
-from tripgraph.plans import trips
+from tripgraph.plans import deliveries, links, trips
 from tripgraph.sources.tables import read_table
 
 
@@ -49,3 +49,11 @@ def test_curation_combines_copies_before_the_shuffle(spark, small_dir):
     plan = _plan(trips.curated(spark, small_dir, ["bike_id"]))
     assert "partial_max" in plan
     assert os.path.isdir(small_dir)
+
+
+def test_validation_scans_once_per_grouping(spark, small_dir):
+    links_plan = _plan(links.link_validation(spark, small_dir))
+    assert links_plan.count("FileScan parquet") == 1
+    rides_plan = _plan(deliveries.ride_validation(spark, small_dir))
+    # Rides twice (row rules, copies) and the catalog for each end of a trip.
+    assert rides_plan.count("FileScan parquet") == 4
