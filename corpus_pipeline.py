@@ -2,7 +2,8 @@
 
 Toxic documents go, one document of every near-duplicate group stays, texts
 that hold benchmark items go, credentials are masked, and the rest is mixed to
-target weights per source.
+target weights per source. No stage removes rows without a ``doc_id``; rows that share
+one stay or go together.
 """
 
 from __future__ import annotations

@@ -60,8 +60,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 8
     of ``size`` template words stand in the document at one offset and its
     placeholders map consistently; ``changed`` counts placeholder values that
     differ. Items shorter than a window must be the document's whole text.
-    NULL and empty texts match nothing, repeated rows repeat their result once
-    per id, and other columns are ignored.
+    NULL and empty texts match nothing, repeated rows and ids give one result,
+    rows without an id are reported under NULL, and other columns are ignored.
     """
     items = cut_lineage(
         benchmark.select("item_id", template_words(F.col("text")).alias("words"), slot_values(F.col("text")).alias("values"))
@@ -96,7 +96,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 8
         .agg(
             F.countDistinct("value").alias("values"),
             F.countDistinct("value", "new").alias("mappings"),
-            F.count_if(~F.col("value").eqNullSafe(F.col("new"))).alias("changed"),
+            F.countDistinct(F.when(F.col("value") != F.col("new"), F.col("place"))).alias("changed"),
         )
     )
     return (

@@ -18,9 +18,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_quality(spark: SparkSession, data_dir: str, documents: DataFrame) -> DataFrame:
     """Add the sampling weight ``quality``: good documents 2, poor ones 0.5, unlabelled ones 1."""
-    labels = read_table(spark, data_dir, "labels").selectExpr(
-        "doc_id", "CASE quality WHEN 1 THEN 2.0D WHEN 0 THEN 0.5D END AS quality"
-    )
+    weight = F.expr("CASE max(quality) WHEN 1 THEN 2.0D WHEN 0 THEN 0.5D END")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(weight.alias("quality"))
     return documents.select("doc_id", "text", "source").join(labels, "doc_id", "left")
 
 

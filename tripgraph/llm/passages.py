@@ -164,7 +164,9 @@ def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
     document with a smaller ``doc_id``; runs are judged on the given texts, not
     on what is left of them. ``kept`` holds the other words, joined by one space.
     Words are compared exactly, by 32 bits of hash each. NULL, empty and short
-    texts lose nothing; ``doc_id`` must be unique; other columns are ignored.
+    texts lose nothing, nor do rows without ``doc_id``. Repeated rows get equal
+    results; rows of one ``doc_id`` that differ in text lose the places found in
+    any of them. Other columns are ignored.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     bits = shared.shard_bits(documents)
@@ -174,7 +176,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
         yield shared.packed_counts(_stretches(batch.column("text"), size)[3], bits)
 
     shared.write_counts(shared.map_text(documents, anchors, shared.COUNTS_SCHEMA), recurring, least=2)
-    gathered = _gather(documents, size, bits, recurring)
+    gathered = _gather(documents.filter("doc_id IS NOT NULL"), size, bits, recurring)
     located = gathered.select("row", "shard", "lengths", "words", "first", "last").groupBy("shard").applyInArrow(
         _locate(size), "row string, found binary"
     )
@@ -195,7 +197,8 @@ def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
                     totals.append(len(words))
                     gone = np.zeros(len(words) + 1, np.int64)
                     if places:
-                        starts = np.frombuffer(b"".join(places), np.uint32)
+                        starts = np.frombuffer(b"".join(places), np.uint32).astype(np.int64)
+                        starts = starts[starts + size <= len(words)]
                         np.add.at(gone, starts, 1)
                         np.add.at(gone, starts + size, -1)
                         stays = np.cumsum(gone)[:-1] == 0

@@ -40,6 +40,7 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 
+_KEY = ["id_key", "text_key"]
 _MANY = 64  # an exact string set grows no further than this
 
 
@@ -92,14 +93,24 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
     return [frozenset(text.lower()[i : i + 3] for i in range(len(text) - 2)) for text in best]
 
 
-def candidate_kinds(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``(doc_id, kinds)``: the rules that the trigram index cannot rule out, per document with any."""
+def _keyed(documents: DataFrame) -> DataFrame:
+    # The text, all other columns as one, and keys that also tell apart rows without an id and texts that share one.
+    return documents.select(
+        F.struct(*[F.col(f"`{name}`") for name in documents.columns if name != "text"]).alias("row"),
+        "text",
+        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id_key"),
+        F.xxhash64("text").alias("text_key"),
+    )
+
+
+def candidate_kinds(keyed: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``(id_key, text_key, kinds)``: the rules that the trigram index cannot rule out, per text with any."""
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     wanted = sorted({gram for query in queries.values() for grams in query for gram in grams})
     text = F.lower("text")
     present = F.array(*[F.when(F.contains(F.col("lowered"), F.lit(gram)), F.lit(gram)) for gram in wanted])
-    postings = documents.select("doc_id", text.alias("lowered")).select(
-        "doc_id", F.explode(F.array_compact(present)).alias("gram")
+    postings = keyed.select(*_KEY, text.alias("lowered")).select(
+        *_KEY, F.explode(F.array_compact(present)).alias("gram")
     )
     # One partial aggregate intersects the postings: a document has at most one row per wanted trigram.
     has = {gram: F.bool_or(F.col("gram") == gram) for gram in wanted}
@@ -108,7 +119,7 @@ def candidate_kinds(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> Da
         for kind, query in queries.items()
         if query
     ]
-    found = postings.groupBy("doc_id").agg(F.array_compact(F.array(*kinds)).alias("kinds"))
+    found = postings.groupBy(*_KEY).agg(F.array_compact(F.array(*kinds)).alias("kinds"))
     return found.filter(F.size("kinds") > 0)
 
 
@@ -117,10 +128,14 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
 
     Positions count code points and ``end`` is exclusive. Matches of one rule
     are the leftmost that do not overlap; those with too short a value are
-    dropped. NULL and empty texts hold none. ``doc_id`` must be unique; other
-    columns are ignored.
+    dropped. NULL and empty texts hold none. Repeated rows count once, texts
+    that share a ``doc_id`` are searched one by one, and secrets of rows without
+    one have a NULL ``doc_id``. Other columns are ignored.
     """
-    documents = documents.select("doc_id", "text")
+    return _spans(_keyed(documents.select("doc_id", "text")), rules).select("doc_id", "kind", "start", "end")
+
+
+def _spans(keyed: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     always = [rule.kind for rule in rules if not trigram_query(rule.pattern)]
     text = F.col("text")
 
@@ -142,16 +157,19 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
         wanted = text.rlike(pattern) if rule.kind in always else F.array_contains("kinds", rule.kind)
         return F.when(wanted, spans).otherwise(F.array().cast("array<struct<kind:string,gap:int,length:int,kept:boolean>>"))
 
-    hits = documents.join(candidate_kinds(documents, rules), "doc_id", "left").select(
-        "doc_id", F.posexplode(F.concat(*map(matches, rules))).alias("place", "hit")
+    hits = keyed.join(candidate_kinds(keyed, rules), _KEY, "left").select(
+        F.col("row.doc_id").alias("doc_id"), *_KEY, F.posexplode(F.concat(*map(matches, rules))).alias("place", "hit")
     )
-    so_far = Window.partitionBy("doc_id", "hit.kind").orderBy("place")
-    end = F.sum(F.col("hit.gap") + F.col("hit.length")).over(so_far)
+    so_far = Window.partitionBy(*_KEY, "kind").orderBy("place")
+    end = F.sum(F.col("gap") + F.col("length")).over(so_far)
     return (
         hits.filter("hit.length IS NOT NULL")
-        .select("doc_id", "hit.*", end.alias("end"))
+        .select("doc_id", *_KEY, "place", "hit.*")
+        .repartition(*_KEY, "kind")
+        .distinct()
+        .withColumn("end", end)
         .filter("kept")
-        .select("doc_id", "kind", (F.col("end") - F.col("length")).alias("start"), "end")
+        .select("doc_id", *_KEY, "kind", (F.col("end") - F.col("length")).alias("start"), "end")
     )
 
 
@@ -159,18 +177,19 @@ def secret_digests(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> Dat
     """Per document: counts of the base kinds, a SHA-256 of their spans, and all spans as text.
 
     Spans read ``kind:start:end``, ordered by start, then by the order of ``rules``.
+    Every row of ``documents`` has its result, also repeated ones.
     """
+    keyed = _keyed(documents.select("doc_id", "text"))
     order = F.array_position(F.array(*[F.lit(rule.kind) for rule in rules]), F.col("kind"))
     base = [rule.kind for rule in BASE_RULES]
     span = F.struct("start", order.alias("order"), F.concat_ws(":", "kind", "start", "end").alias("shown"))
-    found = find_secrets(documents, rules).groupBy("doc_id").agg(
+    found = _spans(keyed, rules).groupBy(*_KEY).agg(
         *[F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in base],
         F.sort_array(F.collect_list(F.when(F.col("kind").isin(base), span))).alias("base"),
         F.sort_array(F.collect_list(span)).alias("all"),
     )
-    joined = documents.select("doc_id").join(found, "doc_id", "left")
-    return joined.select(
-        "doc_id",
+    return keyed.select("row", *_KEY).join(found, _KEY, "left").select(
+        "row.doc_id",
         *[F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(F.coalesce(F.array_join("base.shown", ","), F.lit("")), 256).alias("base_sha256"),
         F.coalesce(F.array_join("all.shown", ","), F.lit("")).alias("spans"),
@@ -179,20 +198,21 @@ def secret_digests(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> Dat
 
 def redact_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "<secret>") -> DataFrame:
     """``documents`` with the same columns and rows, every found secret in ``text`` replaced by ``mark``."""
-    found = find_secrets(documents, rules).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
+    keyed = _keyed(documents)
+    found = _spans(keyed, rules).groupBy(*_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     gaps = F.transform(
-        "_spans",
+        "spans",
         lambda span, at: F.substr(
             F.col("text"),
-            F.coalesce(F.array_max(F.transform(F.slice("_spans", 1, at), lambda s: s["end"])), F.lit(0)).cast("int") + 1,
-            F.greatest(F.lit(0), span["start"] - F.coalesce(F.array_max(F.transform(F.slice("_spans", 1, at), lambda s: s["end"])), F.lit(0))).cast("int"),
+            F.coalesce(F.array_max(F.transform(F.slice("spans", 1, at), lambda s: s["end"])), F.lit(0)).cast("int") + 1,
+            F.greatest(F.lit(0), span["start"] - F.coalesce(F.array_max(F.transform(F.slice("spans", 1, at), lambda s: s["end"])), F.lit(0))).cast("int"),
         ),
     )
-    rest = F.substr(F.col("text"), F.array_max(F.transform("_spans", lambda s: s["end"])).cast("int") + 1)
+    rest = F.substr(F.col("text"), F.array_max(F.transform("spans", lambda s: s["end"])).cast("int") + 1)
     cleaned = F.concat(F.array_join(F.transform(gaps, lambda gap: F.concat(gap, F.lit(mark))), ""), rest)
-    return documents.join(found, "doc_id", "left").select(
+    return keyed.join(found, _KEY, "left").select(
         *[
-            F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cleaned).alias("text") if name == "text" else F.col(name)
+            (F.coalesce(cleaned, "text") if name == "text" else F.col("row").getField(name)).alias(name)
             for name in documents.columns
         ]
     )

@@ -51,7 +51,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _records(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    # One row per document: its set's size and hash, and its join keys and fragments if it can have partners.
+    # One numbered row per document: its set's size and hash, and its join keys and fragments if it can have partners.
     bits = shared.shard_bits(documents)
     frequency = shared.KeyTable(shared.new_folder(documents.sparkSession), bits)
 
@@ -93,7 +93,7 @@ def _records(documents: DataFrame, size: int, percent: int) -> DataFrame:
         })
 
     schema = "doc_id long, n_shingles long, content long, unshared long, typical double, keys array<long>, fragments array<array<long>>"
-    return cut_lineage(shared.map_text(documents, describe, schema))
+    return cut_lineage(shared.map_text(documents, describe, schema).withColumn("row", F.monotonically_increasing_id()))
 
 
 def _slack(n: Column, place: Column, percent: int) -> Column:
@@ -125,14 +125,20 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 75
     folded) have a Jaccard similarity of at least ``percent`` / 100;
     ``component_id`` is the smallest ``doc_id`` reachable over links. NULL, empty
     and blank texts have no shingles and link with nothing. Other columns are
-    ignored, an empty table gives an empty result, and ``doc_id`` must be unique.
+    ignored and an empty table gives an empty result. Repeated rows count once. If
+    rows of one ``doc_id`` differ in text, one of the texts stands for it. A row
+    without ``doc_id`` joins the group of its exact copies, or has no group.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     described = _records(documents, size, percent)
-    classes = described.filter("n_shingles > 0").groupBy("content", "n_shingles").agg(F.min("doc_id").alias("id"))
+    classes = (
+        described.filter("n_shingles > 0 AND doc_id IS NOT NULL")
+        .groupBy("content", "n_shingles")
+        .agg(F.min("doc_id").alias("id"), F.min_by("row", "doc_id").alias("row"))
+    )
     records = cut_lineage(
         described.filter("keys IS NOT NULL")
-        .join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+        .join(classes.groupBy("id").agg(F.min("row").alias("row")), "row", "left_semi")
         .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "unshared", "typical", "keys", "fragments")
     )
     keys = records.select("id", "n", "typical", "unshared", F.posexplode("keys").alias("place", "gram"))

@@ -84,12 +84,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     Both have ``vec_id`` and ``vector``, an array of whole numbers as doubles;
     inner products must stay below 2**53 to be exact. A vector is no match for
     the query with its own id. Ties go to the smaller ``vec_id``. NULL vectors and those
-    with a NULL or non-finite component take no part; a query only meets vectors
-    of its own length. Other columns are ignored.
+    with a NULL ``vec_id`` or a NULL or non-finite component take no part; a query
+    only meets vectors of its own length. Repeated rows count once, and different
+    vectors under one ``vec_id`` all take part. Other columns are ignored.
     """
-    sound = "vector IS NOT NULL AND size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
+    sound = "vec_id IS NOT NULL AND vector IS NOT NULL AND size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
     vectors, queries = (
-        frame.select("vec_id", F.col("vector").cast("array<double>"), F.size("vector").alias("width")).filter(sound)
+        frame.select("vec_id", F.col("vector").cast("array<double>"), F.size("vector").alias("width")).filter(sound).distinct()
         for frame in (vectors, queries)
     )
     shards = max(1, math.ceil(vectors.count() / SHARD))
@@ -122,6 +123,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     at_home = asked.withColumn("shard", F.col("block") % shards)
     near = dealt.withColumn("block", F.explode(F.expr(f"sequence(shard, greatest(shard, {blocks - 1}L), {shards}L)")))
     start = near.groupBy(*keys).cogroup(at_home.groupBy(*keys)).applyInArrow(first, "vec_id long, least double")
+    start = start.groupBy("vec_id").agg(F.min("least").alias("least"))
     everywhere = cut_lineage(asked.join(start, "vec_id")).withColumn("shard", F.explode(F.expr(f"sequence(0L, {shards - 1}L)")))
     copies = dealt.withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")))
     found = copies.groupBy(*keys).cogroup(everywhere.groupBy(*keys)).applyInArrow(every, "query_id long, vec_id long, score long")
