@@ -1,7 +1,8 @@
 """Find benchmark items inside documents, also with changed numbers, names or units.
 
 Texts become templates: numbers, the units after them and capitalised names
-inside a sentence turn into typed placeholders. Windows of template words are
+turn into typed placeholders. A capital that opens a sentence may belong to a
+name or not, so every text is read both ways. Windows of template words are
 hash-joined with those of the benchmark. What stood at the placeholders must
 then be consistent: one value of the item always becomes the same value in the
 document, as in a question asked again with other parameters.
@@ -16,41 +17,62 @@ from tripgraph.session import cut_lineage
 
 NUMBER, UNIT, NAME = "0num", "0unit", "0name"
 UNITS = "km|cm|mm|kg|mg|ml|miles?|metres?|meters?|feet|inch(?:es)?|grams?|litres?|liters?|hours?|minutes?|seconds?|days?|weeks?|years?|dollars?|euros?|cents?|percent|%|°C|°F"
-_NAMES = r"(?<=[\p{Ll},;] )\p{Lu}[\p{L}'-]*(?: \p{Lu}[\p{L}'-]*)*"
+_CAPITALS = r"\p{Lu}[\p{L}'-]*(?: \p{Lu}[\p{L}'-]*)*"
+READINGS = (rf"(?<=[\p{{Ll}},;] ){_CAPITALS}", rf"(?<!\p{{L}}){_CAPITALS}")  # names inside sentences only, and anywhere
 _NUMBERS = r"[0-9]+(?:[.,:/][0-9]+)*"
+_MEASURES = rf"{NUMBER} +({UNITS})(?![\p{{L}}\p{{N}}])"
 _BETWEEN = r"[^\p{L}\p{N}]+"
 
 BROADCAST_ROWS = 1_000_000  # benchmark windows up to this many are sent to every task
 
 
-def template_words(text: Column) -> Column:
-    """The lower-case words of a text, with placeholders for numbers, units and names."""
-    numbered = F.regexp_replace(F.coalesce(text, F.lit("")), _NUMBERS, f" {NUMBER} ")
-    measured = F.regexp_replace(numbered, rf"{NUMBER} +(?:{UNITS})(?![\p{{L}}\p{{N}}])", f"{NUMBER} {UNIT}")
-    named = F.regexp_replace(measured, _NAMES, f" {NAME} ")
+def _numbered(text: Column) -> Column:
+    return F.regexp_replace(F.coalesce(text, F.lit("")), _NUMBERS, f" {NUMBER} ")
+
+
+def _measured(text: Column) -> Column:
+    return F.regexp_replace(_numbered(text), _MEASURES, f"{NUMBER} {UNIT}")
+
+
+def template_words(text: Column, names: str = READINGS[0]) -> Column:
+    """The lower-case words of a text, with placeholders for numbers, units and ``names``."""
+    named = F.regexp_replace(_measured(text), names, f" {NAME} ")
     return F.filter(F.split(F.lower(named), _BETWEEN), lambda word: word != "")
 
 
-def slot_values(text: Column) -> Column:
-    """What stands at the placeholders of :func:`template_words`, in order."""
-    pattern = rf"{_NAMES}|{_NUMBERS}|(?<=[0-9] ?)(?:{UNITS})(?![\p{{L}}\p{{N}}])"
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), F.lit(0))
+def slot_values(text: Column, words: Column, names: str = READINGS[0]) -> Column:
+    """``(place, value)`` of every placeholder in ``words``, the template of ``text``."""
+    kinds = [
+        (NUMBER, F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_NUMBERS), F.lit(0))),
+        (UNIT, F.regexp_extract_all(_numbered(text), F.lit(_MEASURES), F.lit(1))),
+        (NAME, F.regexp_extract_all(_measured(text), F.lit(names), F.lit(0))),
+    ]
+    return F.concat(*(_placed(words, kind, values) for kind, values in kinds))
+
+
+def _placed(words: Column, kind: str, values: Column) -> Column:
+    places = F.filter(F.transform(words, lambda word, at: F.when(word == kind, at)), lambda place: place.isNotNull())
+    return F.zip_with(places, values, lambda place, value: F.struct(place.alias("place"), F.lower(value).alias("value")))
+
+
+def _read(texts: DataFrame, slots: bool = False) -> DataFrame:
+    # One row per text and reading, with its template words and, if asked for, what stood at the placeholders.
+    both = F.array(*(
+        F.struct(F.lit(i).alias("reading"), template_words(F.col("text"), names).alias("words"))
+        for i, names in enumerate(READINGS)
+    ))
+    kept = [name for name in texts.columns if name != "text" or slots]
+    read = texts.select(*kept, F.explode(both).alias("read")).select(*kept, "read.*").filter(F.size("words") > 0)
+    if not slots:
+        return read
+    values = [slot_values(F.col("text"), F.col("words"), names) for names in READINGS]
+    return read.withColumn("slots", F.when(F.col("reading") == 0, values[0]).otherwise(values[1])).drop("text")
 
 
 def _windows(words: str, size: int) -> Column:
     # A text shorter than a window is one window by itself.
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - size + 1))
-    return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, size)))
-
-
-def _slots(frame: DataFrame, key: str, words: str, values: str) -> DataFrame:
-    # One row per placeholder: its place among the words and the value that stood there.
-    places = F.filter(
-        F.transform(words, lambda word, at: F.when(word.isin(NUMBER, UNIT, NAME), at)), lambda place: place.isNotNull()
-    )
-    return frame.select(key, F.explode(F.arrays_zip(places.alias("place"), F.col(values).alias("value"))).alias("slot")).select(
-        key, "slot.place", F.lower("slot.value").alias("value")
-    )
+    return F.transform(starts, lambda start: F.xxhash64("reading", F.slice(words, start, size)))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 8, share: float = 0.5) -> DataFrame:
@@ -63,46 +85,44 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 8
     NULL and empty texts match nothing, repeated rows and ids give one result,
     rows without an id are reported under NULL, and other columns are ignored.
     """
-    items = cut_lineage(
-        benchmark.select("item_id", template_words(F.col("text")).alias("words"), slot_values(F.col("text")).alias("values"))
-        .filter(F.size("words") > 0)
-        .withColumn("hashes", _windows("words", size))
-    )
-    asked = items.select("item_id", F.size("hashes").alias("windows"), F.posexplode("hashes").alias("item_place", "window"))
+    items = benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item"), "text").distinct()
+    items = cut_lineage(_read(items, slots=True).withColumn("hashes", _windows("words", size)))
+    asked = items.select("item", "reading", F.posexplode("hashes").alias("item_place", "window"))
     if asked.count() <= BROADCAST_ROWS:
         asked = F.broadcast(asked)
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("copy"), "text")
     hits = (
-        texts.select("doc_id", template_words(F.col("text")).alias("words"))
-        .filter(F.size("words") > 0)
-        .select("doc_id", F.posexplode(_windows("words", size)).alias("place", "window"))
+        _read(texts)
+        .select("doc_id", "copy", F.posexplode(_windows("words", size)).alias("place", "window"))
         .join(asked, "window")
-        .groupBy("doc_id", "item_id", "windows", (F.col("place") - F.col("item_place")).alias("offset"))
-        .agg(F.countDistinct("item_place").alias("matched"))
+        .groupBy("copy", "item", "reading", (F.col("place") - F.col("item_place")).alias("offset"))
+        .agg(F.collect_set("item_place").alias("places"))
+    )
+    hits = cut_lineage(
+        hits.join(items.select("item", "reading", F.size("hashes").alias("windows")), ["item", "reading"])
+        .withColumn("matched", F.size("places"))
         .filter(F.col("matched") >= F.col("windows") * share)
     )
-    hits = cut_lineage(hits)
 
-    suspects = texts.join(hits.select("doc_id").distinct(), "doc_id", "left_semi").select(
-        "doc_id", template_words(F.col("text")).alias("words"), slot_values(F.col("text")).alias("values")
-    )
-    here = _slots(suspects, "doc_id", "words", "values").withColumnRenamed("value", "new")
-    there = _slots(items, "item_id", "words", "values").withColumnRenamed("place", "item_place")
-    pairs = (
-        hits.join(there, "item_id")
-        .withColumn("place", F.col("item_place") + F.col("offset"))
-        .join(here, ["doc_id", "place"])
-        .groupBy("doc_id", "item_id", "offset")
-        .agg(
-            F.countDistinct("value").alias("values"),
-            F.countDistinct("value", "new").alias("mappings"),
-            F.countDistinct(F.when(F.col("value") != F.col("new"), F.col("place"))).alias("changed"),
-        )
-    )
+    suspects = _read(texts.join(hits.select("copy").distinct(), "copy", "left_semi").distinct(), slots=True)
     return (
-        hits.join(pairs, ["doc_id", "item_id", "offset"], "left")
-        .filter("mappings IS NULL OR mappings = values")
-        .groupBy("doc_id", "item_id", "windows")
-        .agg(F.max(F.struct("matched", -F.coalesce("changed", F.lit(0)))).alias("best"))
-        .select("doc_id", "item_id", "best.matched", "windows", (-F.col("best.col2")).alias("changed"))
+        hits.join(items.select("item", "item_id", "reading", F.col("slots").alias("asked")), ["item", "reading"])
+        .join(suspects, ["copy", "reading"])
+        .withColumn("pairs", _pairs(size))
+        .withColumn("values", F.array_distinct("pairs.value"))
+        .filter(F.size("values") == F.size(F.array_distinct("pairs")))
+        .withColumn("changed", F.size(F.filter("pairs", lambda pair: pair["value"] != pair["new"])))
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(F.struct("matched", -F.col("changed"), "windows")).alias("best"))
+        .select("doc_id", "item_id", "best.matched", "best.windows", (-F.col("best.col2")).alias("changed"))
     )
+
+
+def _pairs(size: int) -> Column:
+    # What the item and the document have at the placeholders inside matched windows.
+    def pair(slot: Column) -> Column:
+        within = F.exists("places", lambda at: (at <= slot["place"]) & (slot["place"] < at + size))
+        there = F.filter("slots", lambda own: own["place"] == slot["place"] + F.col("offset"))
+        return F.when(within, F.struct(slot["value"].alias("value"), F.get(there, F.lit(0))["value"].alias("new")))
+
+    return F.filter(F.transform("asked", pair), lambda found: found.isNotNull())
