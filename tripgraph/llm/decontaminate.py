@@ -78,39 +78,51 @@ def _windows(words: str, size: int) -> Column:
 def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 8, share: float = 0.5) -> DataFrame:
     """``(doc_id, item_id, matched, windows, changed)`` per benchmark item found in a document.
 
-    An item counts as found when at least ``share`` of its ``windows`` windows
-    of ``size`` template words stand in the document at one offset and its
-    placeholders map consistently; ``changed`` counts placeholder values that
-    differ. Items shorter than a window must be the document's whole text.
+    ``matched`` of an item's ``windows`` windows of ``size`` template words stand
+    in the document. Words may be added, left out or replaced in between: an item
+    counts as found when as many of its words stand there, in or beside a matched
+    window, as an unbroken run of ``share`` of its windows has. Its placeholders
+    must map consistently; ``changed`` counts placeholder values that differ.
+    Items shorter than a window must be the document's whole text.
     NULL and empty texts match nothing, repeated rows and ids give one result,
     rows without an id are reported under NULL, and other columns are ignored.
     """
     items = benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item"), "text").distinct()
     items = cut_lineage(_read(items, slots=True).withColumn("hashes", _windows("words", size)))
-    asked = items.select("item", "reading", F.posexplode("hashes").alias("item_place", "window"))
+    asked = items.select("item", "reading", F.size("words").alias("length"), F.posexplode("hashes").alias("item_place", "window"))
     if asked.count() <= BROADCAST_ROWS:
         asked = F.broadcast(asked)
     texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("copy"), "text")
-    hits = (
+    runs = (
         _read(texts)
-        .select("doc_id", "copy", F.posexplode(_windows("words", size)).alias("place", "window"))
+        .select("copy", F.posexplode(_windows("words", size)).alias("place", "window"))
         .join(asked, "window")
-        .groupBy("copy", "item", "reading", (F.col("place") - F.col("item_place")).alias("offset"))
+        .groupBy("copy", "item", "reading", "length", (F.col("place") - F.col("item_place")).alias("offset"))
         .agg(F.collect_set("item_place").alias("places"))
     )
+    # Runs at offsets less than an item's length apart may be one copy with edits; further ones are other copies.
+    # Every offset is also tried alone, and in two overlapping rows of ranges.
+    half = F.greatest(F.lit(1), F.floor(F.col("length") / 2))
+    ranges = [F.col("offset"), F.floor(F.col("offset") / (2 * half)), F.floor((F.col("offset") + half) / (2 * half))]
+    near = F.explode(F.array(*(F.struct(F.lit(i).alias("row"), at.cast("long").alias("at")) for i, at in enumerate(ranges))))
     hits = cut_lineage(
-        hits.join(items.select("item", "reading", F.size("hashes").alias("windows")), ["item", "reading"])
-        .withColumn("matched", F.size("places"))
-        .filter(F.col("matched") >= F.col("windows") * share)
+        runs.withColumn("near", near)
+        .groupBy("copy", "item", "reading", "near")
+        .agg(F.sort_array(F.collect_list(F.struct(F.size("places").alias("count"), "offset", "places")), asc=False).alias("runs"))
     )
 
     suspects = _read(texts.join(hits.select("copy").distinct(), "copy", "left_semi").distinct(), slots=True)
+    asked = items.select("item", "item_id", "reading", F.struct("words", "slots", F.size("hashes").alias("windows")).alias("asked"))
+    compared = hits.join(asked, ["item", "reading"]).join(suspects, ["copy", "reading"])
+    compared = cut_lineage(
+        compared.select(
+            "doc_id", "item_id", F.size("asked.words").alias("length"), "asked.windows", _pairs(size).alias("pairs"),
+            _words_in_line(size).alias("in_line"), F.size(F.array_distinct(F.flatten("runs.places"))).alias("matched"),
+        )
+    )
     return (
-        hits.join(items.select("item", "item_id", "reading", F.col("slots").alias("asked")), ["item", "reading"])
-        .join(suspects, ["copy", "reading"])
-        .withColumn("pairs", _pairs(size))
-        .withColumn("values", F.array_distinct("pairs.value"))
-        .filter(F.size("values") == F.size(F.array_distinct("pairs")))
+        compared.filter(F.col("in_line") + F.size("pairs") >= F.least("length", F.col("windows") * share + size - 1))
+        .filter(F.size(F.array_distinct("pairs.value")) == F.size(F.array_distinct("pairs")))
         .withColumn("changed", F.size(F.filter("pairs", lambda pair: pair["value"] != pair["new"])))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("matched", -F.col("changed"), "windows")).alias("best"))
@@ -118,11 +130,26 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 8
     )
 
 
+def _words_in_line(size: int) -> Column:
+    # How many of the item's words, without placeholders, the document has in or beside a matched window, at its offset.
+    def stands(word: Column, at: Column) -> Column:
+        def same(run: Column) -> Column:
+            beside = F.exists(run["places"], lambda start: (start - size <= at) & (at < start + 2 * size))
+            return (F.get("words", (at + run["offset"]).cast("int")) == word) & beside
+
+        return F.when(~word.isin(NUMBER, UNIT, NAME) & F.exists("runs", same), at)
+
+    return F.size(F.filter(F.transform("asked.words", stands), lambda at: at.isNotNull()))
+
+
 def _pairs(size: int) -> Column:
-    # What the item and the document have at the placeholders inside matched windows.
+    # What the item and the document have at the placeholders inside matched windows; the longest run goes first.
     def pair(slot: Column) -> Column:
-        within = F.exists("places", lambda at: (at <= slot["place"]) & (slot["place"] < at + size))
-        there = F.filter("slots", lambda own: own["place"] == slot["place"] + F.col("offset"))
-        return F.when(within, F.struct(slot["value"].alias("value"), F.get(there, F.lit(0))["value"].alias("new")))
+        def covers(run: Column) -> Column:
+            return F.exists(run["places"], lambda at: (at <= slot["place"]) & (slot["place"] < at + size))
+
+        place = slot["place"] + F.get(F.filter("runs", covers), F.lit(0))["offset"]
+        there = F.filter("slots", lambda own: own["place"] == place)
+        return F.struct(slot["value"].alias("value"), F.get(there, F.lit(0))["value"].alias("new"))
 
-    return F.filter(F.transform("asked", pair), lambda found: found.isNotNull())
+    return F.filter(F.transform("asked.slots", pair), lambda found: found["new"].isNotNull())
