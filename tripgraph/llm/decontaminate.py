@@ -34,13 +34,13 @@ def _measured(text: Column) -> Column:
     return F.regexp_replace(_numbered(text), _MEASURES, f"{NUMBER} {UNIT}")
 
 
-def template_words(text: Column, names: str = READINGS[0]) -> Column:
-    """The lower-case words of a text, with placeholders for numbers, units and ``names``."""
-    named = F.regexp_replace(_measured(text), names, f" {NAME} ")
+def template_words(measured: Column, names: str) -> Column:
+    """The lower-case words of a text whose numbers and units are placeholders, with placeholders for ``names``."""
+    named = F.regexp_replace(measured, names, f" {NAME} ")
     return F.filter(F.split(F.lower(named), _BETWEEN), lambda word: word != "")
 
 
-def slot_values(text: Column, words: Column, names: str = READINGS[0]) -> Column:
+def slot_values(text: Column, words: Column, names: str) -> Column:
     """``(place, value)`` of every placeholder in ``words``, the template of ``text``."""
     kinds = [
         (NUMBER, F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_NUMBERS), F.lit(0))),
@@ -58,44 +58,56 @@ def _placed(words: Column, kind: str, values: Column) -> Column:
 def _read(texts: DataFrame, slots: bool = False) -> DataFrame:
     # One row per text and reading, with its template words and, if asked for, what stood at the placeholders.
     both = F.array(*(
-        F.struct(F.lit(i).alias("reading"), template_words(F.col("text"), names).alias("words"))
+        F.struct(F.lit(i).alias("reading"), template_words(F.col("measured"), names).alias("words"))
         for i, names in enumerate(READINGS)
     ))
     kept = [name for name in texts.columns if name != "text" or slots]
-    read = texts.select(*kept, F.explode(both).alias("read")).select(*kept, "read.*").filter(F.size("words") > 0)
+    measured = texts.select(*kept, _measured(F.col("text")).alias("measured"))
+    read = measured.select(*kept, F.explode(both).alias("read")).select(*kept, "read.*").filter(F.size("words") > 0)
     if not slots:
         return read
     values = [slot_values(F.col("text"), F.col("words"), names) for names in READINGS]
     return read.withColumn("slots", F.when(F.col("reading") == 0, values[0]).otherwise(values[1])).drop("text")
 
 
-def _windows(words: str, size: int) -> Column:
-    # A text shorter than a window is one window by itself.
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - size + 1))
-    return F.transform(starts, lambda start: F.xxhash64("reading", F.slice(words, start, size)))
+def _window(size: int) -> Column:
+    # Hash of the ``size`` words from ``place`` on; NULL where fewer are left.
+    words = (F.get("words", F.col("place") + i) for i in range(size))
+    return F.when(F.size("words") - F.col("place") >= size, F.xxhash64("reading", *words))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 8, share: float = 0.5) -> DataFrame:
     """``(doc_id, item_id, matched, windows, changed)`` per benchmark item found in a document.
 
     ``matched`` of an item's ``windows`` windows of ``size`` template words stand
-    in the document. Words may be added, left out or replaced in between: an item
+    in the document; windows of items under twice that length are half the item,
+    but those of items up to ``size`` words are the whole item. Words may be added, left out or replaced in between: an item
     counts as found when as many of its words stand there, in or beside a matched
     window, as an unbroken run of ``share`` of its windows has. Its placeholders
     must map consistently; ``changed`` counts placeholder values that differ.
-    Items shorter than a window must be the document's whole text.
+    Items under ``size`` words must stand there whole, and unchanged if most of
+    their words are placeholders.
     NULL and empty texts match nothing, repeated rows and ids give one result,
     rows without an id are reported under NULL, and other columns are ignored.
     """
+    length = F.size("words")
+    own = F.when(length <= size, length).when(length < 2 * size, F.floor(length / 2).cast("int")).otherwise(size)
     items = benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item"), "text").distinct()
-    items = cut_lineage(_read(items, slots=True).withColumn("hashes", _windows("words", size)))
-    asked = items.select("item", "reading", F.size("words").alias("length"), F.posexplode("hashes").alias("item_place", "window"))
+    items = cut_lineage(_read(items, slots=True).withColumn("size", own))
+    sizes = sorted(row["size"] for row in items.select("size").distinct().collect())
+    window = F.coalesce(F.lit(None).cast("long"), *(F.when(F.col("size") == known, _window(known)) for known in sizes))
+    asked = (
+        items.select("item", "reading", "size", "words", F.posexplode("words").alias("place", "word"))
+        .select("item", "reading", F.size("words").alias("length"), F.col("place").alias("item_place"), window.alias("window"))
+        .filter("window IS NOT NULL")
+    )
     if asked.count() <= BROADCAST_ROWS:
         asked = F.broadcast(asked)
     texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("copy"), "text")
     runs = (
         _read(texts)
-        .select("copy", F.posexplode(_windows("words", size)).alias("place", "window"))
+        .select("copy", "reading", "words", F.posexplode("words").alias("place", "word"))
+        .select("copy", "place", F.explode(F.array(*map(_window, sizes)).cast("array<long>")).alias("window"))
         .join(asked, "window")
         .groupBy("copy", "item", "reading", "length", (F.col("place") - F.col("item_place")).alias("offset"))
         .agg(F.collect_set("item_place").alias("places"))
@@ -112,18 +124,20 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 8
     )
 
     suspects = _read(texts.join(hits.select("copy").distinct(), "copy", "left_semi").distinct(), slots=True)
-    asked = items.select("item", "item_id", "reading", F.struct("words", "slots", F.size("hashes").alias("windows")).alias("asked"))
+    asked = items.select("item", "item_id", "reading", F.struct("words", "slots", "size", (length - F.col("size") + 1).alias("windows")).alias("asked"))
     compared = hits.join(asked, ["item", "reading"]).join(suspects, ["copy", "reading"])
     compared = cut_lineage(
         compared.select(
-            "doc_id", "item_id", F.size("asked.words").alias("length"), "asked.windows", _pairs(size).alias("pairs"),
+            "doc_id", "item_id", F.size("asked.words").alias("length"), "asked.windows", _pairs().alias("pairs"),
             _words_in_line(size).alias("in_line"), F.size(F.array_distinct(F.flatten("runs.places"))).alias("matched"),
         )
     )
+    needed = F.greatest(F.lit(1), F.col("length") - size + 1) * share + size - 1
     return (
-        compared.filter(F.col("in_line") + F.size("pairs") >= F.least("length", F.col("windows") * share + size - 1))
+        compared.filter(F.col("in_line") + F.size("pairs") >= F.least("length", needed))
         .filter(F.size(F.array_distinct("pairs.value")) == F.size(F.array_distinct("pairs")))
         .withColumn("changed", F.size(F.filter("pairs", lambda pair: pair["value"] != pair["new"])))
+        .filter((F.col("length") >= size) | (F.size("pairs") * 2 <= F.col("length")) | (F.col("changed") == 0))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("matched", -F.col("changed"), "windows")).alias("best"))
         .select("doc_id", "item_id", "best.matched", "best.windows", (-F.col("best.col2")).alias("changed"))
@@ -134,7 +148,7 @@ def _words_in_line(size: int) -> Column:
     # How many of the item's words, without placeholders, the document has in or beside a matched window, at its offset.
     def stands(word: Column, at: Column) -> Column:
         def same(run: Column) -> Column:
-            beside = F.exists(run["places"], lambda start: (start - size <= at) & (at < start + 2 * size))
+            beside = F.exists(run["places"], lambda start: (start - size <= at) & (at < start + F.col("asked.size") + size))
             return (F.get("words", (at + run["offset"]).cast("int")) == word) & beside
 
         return F.when(~word.isin(NUMBER, UNIT, NAME) & F.exists("runs", same), at)
@@ -142,11 +156,11 @@ def _words_in_line(size: int) -> Column:
     return F.size(F.filter(F.transform("asked.words", stands), lambda at: at.isNotNull()))
 
 
-def _pairs(size: int) -> Column:
+def _pairs() -> Column:
     # What the item and the document have at the placeholders inside matched windows; the longest run goes first.
     def pair(slot: Column) -> Column:
         def covers(run: Column) -> Column:
-            return F.exists(run["places"], lambda at: (at <= slot["place"]) & (slot["place"] < at + size))
+            return F.exists(run["places"], lambda at: (at <= slot["place"]) & (slot["place"] < at + F.col("asked.size")))
 
         place = slot["place"] + F.get(F.filter("runs", covers), F.lit(0))["offset"]
         there = F.filter("slots", lambda own: own["place"] == place)
