@@ -2,7 +2,8 @@
 
 Two words are alike if they share subsequences of three letters; letters in
 between weaken a match but do not prevent it, and marks inside a word are
-skipped, so stretched and broken-up insults still match. Nystroem landmarks
+skipped, so stretched and broken-up insults still match. Neighbouring words of
+one or two letters also count as one word, for insults spelled with spaces. Nystroem landmarks
 turn the kernel into a linear model. Labels belong to whole texts: a text is
 as toxic as its worst word, and training alternates between choosing that word
 in every text and fitting the machine.
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,27 @@ def _subsequences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, float]
             yield owner[same], ends + letters[same + middle] * 32, DECAY ** (last - 2)
 
 
+def with_joined_words(texts: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    """Every text, followed by its runs of words of at most two letters, each run as one word."""
+    words = split_words(texts)
+    letters = np.append(0, np.cumsum(_LETTER[words.data] > 0))
+    short = letters[words.ends] - letters[words.starts] <= 2
+    rows = words.rows()
+    follows = np.zeros(len(short) + 1, bool)  # whether a word goes on with the run of the one before it
+    follows[1:-1] = short[1:] & short[:-1] & (rows[1:] == rows[:-1])
+    inside = follows[:-1] | follows[1:]
+    last = follows[:-1] & ~follows[1:]
+    edges = np.zeros(len(words.data) + 1, np.int8)
+    edges[words.starts[inside]] += 1
+    edges[words.ends[inside]] -= 1
+    kept = np.append(0, np.cumsum(np.where(inside, words.ends - words.starts, 0)))
+    joined = np.insert(words.data[np.cumsum(edges[:-1], dtype=np.int8) > 0], kept[1:][last], ord(" "))
+    bounds = (kept + np.append(0, np.cumsum(last)))[words.bounds].astype(np.int64)
+    runs = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(joined))
+    texts, space = texts.cast(pa.large_string()), pa.scalar(" ", pa.large_string())
+    return pc.binary_join_element_wise(texts, runs, space, null_handling="replace", null_replacement="")
+
+
 def word_scores(words: Words, weights: np.ndarray) -> np.ndarray:
     """Kernel expansion of every word: its subsequences' ``weights``, over the word's own length in the kernel."""
     count = len(words.starts)
@@ -71,7 +94,7 @@ class ToxicityModel:
     offset: float
 
     def odds(self, texts: pa.Array) -> np.ndarray:
-        words = split_words(texts)
+        words = split_words(with_joined_words(texts))
         worst = np.zeros(len(words.bounds) - 1)
         filled = np.diff(words.bounds) > 0
         if filled.any():
@@ -125,7 +148,7 @@ def _fit_line(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds: int = 4) -> ToxicityModel:
     """Fit on labelled texts. Without both labels, every text gets the share of toxic ones."""
-    words = split_words(texts, lower=True)
+    words = split_words(with_joined_words(texts), lower=True)
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     if not 0 < toxic.sum() < len(toxic) or not len(words.starts):
         return ToxicityModel(np.zeros(_CODES), 0.0, float(np.log(share / (1 - share))))
