@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgraph.llm import decontaminate, language_model, mixing, passages, secrets, similarity, toxicity, vector_search
+from tripgraph.llm import (
+    alignment,
+    decontaminate,
+    infill,
+    language_model,
+    mixing,
+    packing,
+    passages,
+    secrets,
+    similarity,
+    toxicity,
+    vector_search,
+)
 from tripgraph.sources.tables import read_table
 
 
@@ -58,3 +72,27 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, by a model of four fifths of the labels."""
     return toxicity.held_out_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def tokenizer_file(folder: str | None, name: str) -> bytes:
+    """Content of a tokenizer file in ``folder``, by default the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Every tokenized document's place in training sequences of 2048 tokens."""
+    words = tokenizer_file(tokenizers, "word_bpe_49k.json").decode()
+    return packing.packed_digests(read_table(spark, data_dir, "documents"), words)
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of all documents as fill-in-the-middle examples, the rest plain."""
+    return infill.example_digests(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, aligned."""
+    byte_level = tokenizer_file(tokenizers, "byte_bpe_50k.json").decode()
+    pieces = tokenizer_file(tokenizers, "piece_bpe_32k.model")
+    return alignment.alignment_digests(read_table(spark, data_dir, "documents"), byte_level, pieces)

@@ -59,7 +59,13 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def _utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes stand between words."""
+    return _IS_SPACE[data]
+
+
+def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a text column, and where each row begins and the last one ends; NULL is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
         if isinstance(column, pa.ChunkedArray):
@@ -71,6 +77,17 @@ def _utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[rows[0] : rows[-1]], rows - rows[0]
 
 
+def word_spans(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text column begins and ends, from the bytes and rows that :func:`utf8` gives."""
+    inside = np.append(~_IS_SPACE[data], False)
+    first, last = inside.copy(), inside[:-1] & ~inside[1:]
+    first[1:] &= ~inside[:-1]
+    first[rows[:-1]] = inside[rows[:-1]]
+    filled = rows[1:][np.diff(rows) > 0] - 1
+    last[filled] = inside[filled]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
 def _cuts(data: np.ndarray) -> list[int]:
     # Piece ends, each moved on to the next space so that no word is cut.
     cuts, at = [0], 0
@@ -91,7 +108,7 @@ def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Word
 
     ``lower`` folds the letters A-Z before hashing.
     """
-    data, rows = _utf8(column)
+    data, rows = utf8(column)
     values = _LOWERED if lower else _BYTE_VALUES
     hashes, starts, ends = [], [], []
     table = multipliers(1024, seed=2)
