@@ -32,6 +32,7 @@ from tripgraph.llm.token_counts import PATTERN
 from tripgraph.llm.words import is_space, utf8
 
 PIECE_ENDS = 1 << 16  # token ends of both sides that one piece of the merge holds
+TEXT_BYTES = 3 << 20  # text encoded at once; its tokens take many times as much memory
 SPACE = "▁"  # stands for a space in the second vocabulary
 
 
@@ -211,7 +212,7 @@ def pair_counts(documents: DataFrame, byte_json: str, piece_model: bytes) -> Pai
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = load_aligner(byte_json, piece_model)
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in (part for whole in batches for part in shared.pieces(whole)):
+        for batch in (part for whole in batches for part in shared.pieces(whole, size=TEXT_BYTES)):
             found, which, bounds, kept = _chunked(batch, aligner)
             uses = np.bincount(which[np.repeat(kept, np.diff(bounds))], minlength=len(found.whole))
             links = found.a[found.a_last] * width + found.b[found.b_last]
@@ -244,7 +245,7 @@ def align_tokens(documents: DataFrame, byte_json: str, piece_model: bytes) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, known = load_aligner(byte_json, piece_model), spread.value
-        for batch in (part for whole in batches for part in shared.pieces(whole)):
+        for batch in (part for whole in batches for part in shared.pieces(whole, size=TEXT_BYTES)):
             found, which, bounds, kept = _chunked(batch, aligner)
             count, best = known.of(found.a[found.a_last] * known.width + found.b[found.b_last])
             n_groups = np.diff(found.group_bounds)

@@ -26,10 +26,10 @@ BATCH_BYTES = 8 << 20  # text handled at once inside a task
 SHARD_BYTES = 16 << 20  # text per shard of a key table
 
 
-def pieces(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about ``BATCH_BYTES`` of text, whole rows only."""
+def pieces(batch: pa.RecordBatch, column: str = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds about ``size`` bytes of text, whole rows only."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES
+    part = np.cumsum(sizes, dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
     for low, high in zip(cuts, cuts[1:], strict=False):
         if high > low:

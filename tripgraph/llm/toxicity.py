@@ -5,8 +5,8 @@ between weaken a match but do not prevent it, and marks inside a word are
 skipped, so stretched and broken-up insults still match. Neighbouring words of
 one or two letters also count as one word, for insults spelled with spaces. Nystroem landmarks
 turn the kernel into a linear model. Labels belong to whole texts: a text is
-as toxic as its worst word, and training alternates between choosing that word
-in every text and fitting the machine.
+as toxic as its worst word, and training alternates between choosing the bad
+words of every toxic text and fitting the machine.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from tripgraph.llm import shared
 from tripgraph.llm.words import Words, split_words
 
 DECAY, REACH = 0.6, 5  # weight of each letter a match spans, and the most letters it may span
-LANDMARKS = 120
+LANDMARKS = 300
+CLEAN_WEIGHT = 0.2  # what a word's use in one clean text weighs against one in a toxic text
 CLEAN_WORDS = 15_000  # words of clean texts that one fit weighs, hardest first, and as many others
 SPREAD_WORDS = 40_000  # words of clean texts that training chooses those from
 SAMPLE_ROWS = 4_000  # labelled texts that training reads at most, give or take chance
@@ -75,14 +76,35 @@ def with_joined_words(texts: pa.Array | pa.ChunkedArray) -> pa.Array | pa.Chunke
     return pc.binary_join_element_wise(texts, runs, space, null_handling="replace", null_replacement="")
 
 
+def distinct_words(words: Words) -> tuple[Words, np.ndarray]:
+    """Every different word once, and for each of ``words`` the number of its like."""
+    _, sample, number = np.unique(words.hashes, return_index=True, return_inverse=True)
+    spans = np.append(np.stack([words.starts, words.ends], axis=1).ravel(), len(words.data)).astype(np.int64)
+    slices = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(spans) - 1, [None, pa.py_buffer(spans), pa.py_buffer(words.data)]
+    ).take(pa.array(2 * sample))
+    bounds = np.frombuffer(slices.buffers()[1], np.int64)[: len(sample) + 1]
+    data = np.frombuffer(slices.buffers()[2], np.uint8)[: bounds[-1]]
+    return Words(words.hashes[sample], np.array([0, len(sample)]), bounds[:-1], bounds[1:], data), number
+
+
+def kernel_vectors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word's subsequences, each once: the words they are in, their codes and their share of a unit vector."""
+    parts = list(_subsequences(words))
+    key = np.concatenate([owner.astype(np.int64) * _CODES + code for owner, code, _ in parts])
+    value = np.concatenate([np.full(len(owner), weight) for owner, _, weight in parts])
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    value = np.add.reduceat(value[order], first) if len(first) else value
+    owner, code = np.divmod(key[first], _CODES)
+    return owner, code, value / np.sqrt(np.bincount(owner, value * value, 1))[owner]
+
+
 def word_scores(words: Words, weights: np.ndarray) -> np.ndarray:
-    """Kernel expansion of every word: its subsequences' ``weights``, over the word's own length in the kernel."""
-    count = len(words.starts)
-    total, norm = np.zeros(count), np.zeros(count)
-    for owner, code, value in _subsequences(words):
-        total += np.bincount(owner, value * weights[code], count)
-        norm += value * value * np.bincount(owner, minlength=count)
-    return total / np.maximum(np.sqrt(norm), 1e-9)
+    """Kernel expansion of every word by ``weights`` per subsequence."""
+    owner, code, value = kernel_vectors(words)
+    return np.bincount(owner, value * weights[code], len(words.starts))
 
 
 @dataclass
@@ -98,7 +120,8 @@ class ToxicityModel:
         worst = np.zeros(len(words.bounds) - 1)
         filled = np.diff(words.bounds) > 0
         if filled.any():
-            worst[filled] = np.maximum.reduceat(word_scores(words, self.weights), words.bounds[:-1][filled])
+            distinct, number = distinct_words(words)
+            worst[filled] = np.maximum.reduceat(word_scores(distinct, self.weights)[number], words.bounds[:-1][filled])
         return self.slope * worst + self.offset
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -167,12 +190,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds:
     spans = zip(words.starts[sample].tolist(), words.ends[sample].tolist(), strict=True)
     distinct = split_words(pa.array([b" ".join(words.data[low:high].tobytes() for low, high in spans)]).cast(pa.string()))
     del words
-    parts = list(_subsequences(distinct))
-    owner, code = (np.concatenate([part[i] for part in parts]) for i in (0, 1))
-    value = np.concatenate([np.full(len(part[0]), part[2], np.float32) for part in parts])
-    norm = np.maximum(np.sqrt(np.bincount(owner, value * value, len(sample))), 1e-9)
-    value = (value / norm[owner]).astype(np.float32)
-    del parts
+    owner, code, value = kernel_vectors(distinct)
 
     # Landmarks: the words that mark toxic texts best, and as many common words of clean texts.
     gain = np.log((toxic_in + 0.1) / (clean_in + 0.1) * (toxic == 0).sum() / toxic.sum()) * toxic_in
@@ -196,16 +214,17 @@ def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds:
     heads = np.flatnonzero(np.diff(text[spoken], prepend=-1))
     scores, clean = gain, np.flatnonzero(clean_in)
     for _ in range(rounds):
-        # The worst word of each toxic text speaks for it. Of the clean words, the worst and an even spread are enough.
+        # The words of a toxic text that are at least half as bad as its worst speak for it. With the worst alone, one
+        # insult can drown the others. Of the clean words, the worst and an even spread are enough.
         own = scores[word[spoken]]
         worst = np.repeat(np.maximum.reduceat(own, heads), np.diff(np.append(heads, len(spoken))))
-        speaks = np.bincount(word[spoken[own == worst]], minlength=len(sample)) * (clean_in == 0)
+        speaks = np.bincount(word[spoken[own >= np.minimum(worst, worst / 2)]], minlength=len(sample)) * (clean_in == 0)
         if (toxic_in[speaks > 0] > 1).any():
             speaks *= toxic_in > 1  # a word of one text alone says little
         hard = clean[np.argsort(-scores[clean], kind="stable")[:CLEAN_WORDS]]
         used = np.unique(np.concatenate([np.flatnonzero(speaks), hard, clean[:: max(1, len(clean) // CLEAN_WORDS)]]))
         sign = np.where(speaks[used] > 0, 1.0, -1.0)
-        weight = np.where(sign > 0, speaks[used] / max(1, speaks.sum()), 1 / max(1, (sign < 0).sum())) * 1000
+        weight = np.where(sign > 0, speaks[used], CLEAN_WEIGHT * np.maximum(1, clean_in[used]))
         beta = _fit_machine(features[used], sign, weight)
         scores = features @ beta
     raw = ToxicityModel(table @ (whiten @ beta[:-1]), 1.0, 0.0)
