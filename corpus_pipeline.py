@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgraph.llm import decontaminate, jobs, mixing, secrets, similarity, toxicity
+from tripgraph.llm import decontaminate, jobs, secrets, similarity, toxicity
+from tripgraph.llm.rows import rows_without
 from tripgraph.session import cut_lineage
 from tripgraph.sources.tables import read_table
 
@@ -19,19 +20,19 @@ from tripgraph.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity model, trained on all labels, does not reject."""
     scored = toxicity.train(docs, read_table(spark, sf_dir, "labels")).score(docs)
-    return docs.join(scored.filter("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return rows_without(docs, cut_lineage(scored.filter("predicted = 1").select("doc_id")), ["doc_id"])
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of near-duplicates."""
     groups = similarity.near_duplicate_groups(docs)
-    return docs.join(groups.filter("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return rows_without(docs, cut_lineage(groups.filter("component_id != doc_id").select("doc_id")), ["doc_id"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no benchmark item."""
     leaks = decontaminate.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return rows_without(docs, cut_lineage(leaks.select("doc_id").distinct()), ["doc_id"])
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """How many words the training mix takes from every document."""
-    return mixing.mix_sources(jobs.with_quality(spark, sf_dir, docs))
+    return jobs.mix_by_quality(spark, sf_dir, docs)
 
 
 STAGES = [

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripgraph.llm.rows import split_rows
 from tripgraph.session import cut_lineage
 
 NUMBER, UNIT, NAME = "0num", "0unit", "0name"
@@ -123,7 +124,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 8
         .agg(F.sort_array(F.collect_list(F.struct(F.size("places").alias("count"), "offset", "places")), asc=False).alias("runs"))
     )
 
-    suspects = _read(texts.join(hits.select("copy").distinct(), "copy", "left_semi").distinct(), slots=True)
+    _, suspects = split_rows(texts, hits, ["copy"])
+    suspects = _read(suspects.join(hits.select("copy").distinct(), "copy", "left_semi").distinct(), slots=True)
     asked = items.select("item", "item_id", "reading", F.struct("words", "slots", "size", (length - F.col("size") + 1).alias("windows")).alias("asked"))
     compared = hits.join(asked, ["item", "reading"]).join(suspects, ["copy", "reading"])
     compared = cut_lineage(

@@ -20,6 +20,7 @@ from tripgraph.llm import (
     toxicity,
     vector_search,
 )
+from tripgraph.session import cut_lineage
 from tripgraph.sources.tables import read_table
 
 
@@ -30,16 +31,18 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def with_quality(spark: SparkSession, data_dir: str, documents: DataFrame) -> DataFrame:
-    """Add the sampling weight ``quality``: good documents 2, poor ones 0.5, unlabelled ones 1."""
+def mix_by_quality(spark: SparkSession, data_dir: str, documents: DataFrame) -> DataFrame:
+    """Mix ``documents``; good ones weigh 2 in the sampling, poor ones 0.5 and unlabelled ones 1."""
     weight = F.expr("CASE max(quality) WHEN 1 THEN 2.0D WHEN 0 THEN 0.5D END")
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(weight.alias("quality"))
-    return documents.select("doc_id", "text", "source").join(labels, "doc_id", "left")
+    # Count first: only ids and sizes meet the labels, not texts.
+    sized = cut_lineage(mixing.word_counts(documents.select("doc_id", "text", "source")))
+    return mixing.mix_sizes(sized.join(labels, "doc_id", "left"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources at target weights takes from every document."""
-    return mixing.mix_sources(with_quality(spark, data_dir, read_table(spark, data_dir, "documents")))
+    return mix_by_quality(spark, data_dir, read_table(spark, data_dir, "documents"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, mo
     return numbered.select("source", "source_size", F.least(F.col("weight") * share, "limit").alias("target"))
 
 
+def word_counts(documents: DataFrame) -> DataFrame:
+    """``documents`` with their number of words as ``size`` instead of the text; empty and NULL texts have 0."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return documents.withColumn("size", size).drop("text")
+
+
 def mix_sources(
     documents: DataFrame,
     weights: Sequence[float] = (5, 2, 1),
@@ -55,7 +61,23 @@ def mix_sources(
 ) -> DataFrame:
     """How many words of each document a mix takes.
 
-    ``documents(doc_id, text, source, quality)``: a document with twice the
+    ``documents(doc_id, text, source, quality)``: see :func:`mix_sizes`, which
+    this runs on the texts' word counts. Other columns are ignored.
+    """
+    sized = word_counts(documents.select("doc_id", "text", "source", "quality"))
+    return mix_sizes(sized, weights, budget, most, seed)
+
+
+def mix_sizes(
+    sized: DataFrame,
+    weights: Sequence[float] = (5, 2, 1),
+    budget: float = 1.5,
+    most: float = 2.0,
+    seed: int = 17,
+) -> DataFrame:
+    """How many words of each document a mix takes, from the documents' sizes.
+
+    ``sized(doc_id, size, source, quality)``: a document with twice the
     ``quality`` tends to be picked earlier; NULL or non-positive quality counts
     as 1. Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` of
     the source and ``taken``, which counts every pass. A source's last document
@@ -64,12 +86,7 @@ def mix_sources(
     """
     quality = F.when(F.col("quality") > 0, F.col("quality").cast("double")).otherwise(1.0)
     chance = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    sized = cut_lineage(documents.select(
-        "doc_id",
-        "source",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        (-F.log(chance) / quality).alias("key"),
-    ))
+    sized = cut_lineage(sized.select("doc_id", "source", "size", (-F.log(chance) / quality).alias("key")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, budget, most)
 

@@ -27,7 +27,7 @@ from tripgraph.session import cut_lineage
 
 _PHRASE = 5  # words of an anchor
 _NEVER = np.iinfo(np.int64).max
-_ROWS = "row string, shard long, lengths binary, words binary, first binary, last binary, uses binary, ids binary, places binary"
+_ROWS = "batch string, shard long, lengths binary, words binary, first binary, last binary, uses binary, ids binary, places binary"
 
 
 def _stretches(texts: pa.Array, size: int) -> tuple:
@@ -70,6 +70,7 @@ def _gather(documents: DataFrame, size: int, bits: int, recurring: shared.KeyTab
         tail = np.append(head[1:], len(ids)) - 1
         use = np.repeat(np.arange(len(head)), tail - head + 1)
         cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
+        name_of_batch = uuid.uuid4().hex
         for low, high in zip(cuts, cuts[1:], strict=False):
             a, b = use[low], use[high - 1] + 1
             picked = _spread(starts[head[a:b]], lengths[head[a:b]] + size - 1)
@@ -83,7 +84,7 @@ def _gather(documents: DataFrame, size: int, bits: int, recurring: shared.KeyTab
                 (starts[low:high] - words.bounds[row[low:high]]).astype(np.uint32),
             )
             yield pa.RecordBatch.from_pydict(
-                {"row": pa.array([uuid.uuid4().hex]), "shard": pa.array([int(shard[low])])}
+                {"batch": pa.array([name_of_batch]), "shard": pa.array([int(shard[low])])}
                 | {name: pa.array([part.tobytes()], pa.binary()) for name, part in zip(("lengths", "words", "first", "last", "uses", "ids", "places"), parts, strict=True)}
             )
 
@@ -131,30 +132,30 @@ def _locate(size: int):
                 found[hits[:, 0] // 2 + start - size + 1] = first[hits[:, 1]]
         counts = [int(np.frombuffer(x.as_buffer(), np.uint8).sum()) for x in group["lengths"]]
         parts = np.split(found[windows], np.cumsum(counts)[:-1])
-        return pa.table({"row": group["row"], "found": pa.array([part.tobytes() for part in parts], pa.binary())})
+        return pa.table({"batch": group["batch"], "shard": group["shard"], "found": pa.array([part.tobytes() for part in parts], pa.binary())})
 
     return locate
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Give every document the places of its windows that an earlier document has.
-    for batch in batches:
-        for row in batch.to_pylist():
-            lengths = np.frombuffer(row["lengths"], np.uint8).astype(np.int64)
-            uses, ids, places = (np.frombuffer(row[k], t) for k, t in (("uses", np.uint32), ("ids", np.int64), ("places", np.uint32)))
-            begins = np.cumsum(lengths) - lengths
-            first = np.frombuffer(row["found"], np.int64)[_spread(begins[uses], lengths[uses])]
-            owner = np.repeat(ids, lengths[uses])
-            place = _spread(places.astype(np.int64), lengths[uses])
-            repeated = first < owner
-            owner, place = owner[repeated], place[repeated]
-            order = np.argsort(owner, kind="stable")
-            owner, place = owner[order], place[order].astype(np.uint32)
-            cuts = np.flatnonzero(np.diff(owner, prepend=-1 if not len(owner) else owner[0] - 1))
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(owner[cuts], pa.int64()),
-                "places": pa.array([part.tobytes() for part in np.split(place, cuts[1:])][: len(cuts)], pa.binary()),
-            })
+def _repeats(gathered: pa.Table, located: pa.Table) -> pa.Table:
+    """Give every document of one batch the places of its windows that an earlier document has."""
+    owners, all_places = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+    found = located.sort_by("shard")["found"]
+    for row, there in zip(gathered.sort_by("shard").to_pylist(), found, strict=True):
+        lengths = np.frombuffer(row["lengths"], np.uint8).astype(np.int64)
+        uses, ids, places = (np.frombuffer(row[k], t) for k, t in (("uses", np.uint32), ("ids", np.int64), ("places", np.uint32)))
+        begins = np.cumsum(lengths) - lengths
+        first = np.frombuffer(there.as_buffer(), np.int64)[_spread(begins[uses], lengths[uses])]
+        owner = np.repeat(ids, lengths[uses])
+        repeated = first < owner
+        owners.append(owner[repeated])
+        all_places.append(_spread(places.astype(np.int64), lengths[uses])[repeated].astype(np.uint32))
+    owner, place = np.concatenate(owners), np.concatenate(all_places)
+    order = np.argsort(owner, kind="stable")
+    owner, place = owner[order], place[order]
+    first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[: len(owner)])
+    parts = np.split(place, first[1:]) if len(first) else []
+    return pa.table({"doc_id": pa.array(owner[first], pa.int64()), "places": pa.array([x.tobytes() for x in parts], pa.binary())})
 
 
 def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
@@ -177,13 +178,14 @@ def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
 
     shared.write_counts(shared.map_text(documents, anchors, shared.COUNTS_SCHEMA), recurring, least=2)
     gathered = _gather(documents.filter("doc_id IS NOT NULL"), size, bits, recurring)
-    located = gathered.select("row", "shard", "lengths", "words", "first", "last").groupBy("shard").applyInArrow(
-        _locate(size), "row string, found binary"
+    located = gathered.select("batch", "shard", "lengths", "words", "first", "last").groupBy("shard").applyInArrow(
+        _locate(size), "batch string, shard long, found binary"
     )
     places = (
-        gathered.select("row", "lengths", "uses", "ids", "places")
-        .join(located, "row")
-        .mapInArrow(_repeats, "doc_id long, places binary")
+        gathered.select("batch", "shard", "lengths", "uses", "ids", "places")
+        .groupBy("batch")
+        .cogroup(located.groupBy("batch"))
+        .applyInArrow(_repeats, "doc_id long, places binary")
         .groupBy("doc_id")
         .agg(F.collect_list("places").alias("places"))
     )

@@ -16,6 +16,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripgraph.llm.rows import split_rows
+from tripgraph.session import cut_lineage
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -157,7 +160,11 @@ def _spans(keyed: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
         wanted = text.rlike(pattern) if rule.kind in always else F.array_contains("kinds", rule.kind)
         return F.when(wanted, spans).otherwise(F.array().cast("array<struct<kind:string,gap:int,length:int,kept:boolean>>"))
 
-    hits = keyed.join(candidate_kinds(keyed, rules), _KEY, "left").select(
+    # Texts without candidates only need the rules that the index has no say in.
+    candidates = cut_lineage(candidate_kinds(keyed, rules))
+    ruled_out, others = split_rows(keyed, candidates, _KEY)
+    none = ruled_out.withColumn("kinds", F.lit(None).cast("array<string>"))
+    hits = none.unionByName(others.join(candidates, _KEY, "left")).select(
         F.col("row.doc_id").alias("doc_id"), *_KEY, F.posexplode(F.concat(*map(matches, rules))).alias("place", "hit")
     )
     so_far = Window.partitionBy(*_KEY, "kind").orderBy("place")
@@ -199,7 +206,8 @@ def secret_digests(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> Dat
 def redact_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "<secret>") -> DataFrame:
     """``documents`` with the same columns and rows, every found secret in ``text`` replaced by ``mark``."""
     keyed = _keyed(documents)
-    found = _spans(keyed, rules).groupBy(*_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    spans = F.sort_array(F.collect_list(F.struct("start", "end")))
+    found = cut_lineage(_spans(keyed, rules).groupBy(*_KEY).agg(spans.alias("spans")))
     gaps = F.transform(
         "spans",
         lambda span, at: F.substr(
@@ -210,9 +218,12 @@ def redact_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, mark:
     )
     rest = F.substr(F.col("text"), F.array_max(F.transform("spans", lambda s: s["end"])).cast("int") + 1)
     cleaned = F.concat(F.array_join(F.transform(gaps, lambda gap: F.concat(gap, F.lit(mark))), ""), rest)
-    return keyed.join(found, _KEY, "left").select(
-        *[
-            (F.coalesce(cleaned, "text") if name == "text" else F.col("row").getField(name)).alias(name)
-            for name in documents.columns
-        ]
-    )
+    clean, others = split_rows(keyed, found, _KEY)
+
+    def as_before(rows: DataFrame, text: Column) -> DataFrame:
+        return rows.select(*[
+            (text if name == "text" else F.col("row").getField(name)).alias(name) for name in documents.columns
+        ])
+
+    masked = as_before(others.join(found, _KEY, "left"), F.coalesce(cleaned, "text"))
+    return as_before(clean, F.col("text")).union(masked)
