@@ -1,24 +1,29 @@
 """Least-cost and fewest-hop paths by frontier relaxation.
 
 Each round joins only the nodes whose value improved in the previous round
-(the frontier) to their out-edges, keeps the best candidate per node with a
-partial ``min`` aggregate and merges improvements into the state. State is
-checkpointed every round. With non-negative weights the loop ends after as
-many rounds as the longest best path has edges.
+(the frontier) to their out-edges and keeps the best candidate per node with a
+partial ``min`` aggregate. What a round improves is added to a log; the state
+so far is never rewritten, only merged now and then. With non-negative weights
+the loop ends after as many rounds as the longest best path has edges.
 
 Ties among equal-cost paths are broken by fewer edges, then by the smaller
-sequence of node ids compared element by element; this order is consistent
-with extending paths, so relaxation reaches the unique best path.
+sequence of node ids compared element by element. Rounds carry no paths: each
+row knows its predecessor, and its rank in the order of the paths found in its
+round decides ties in the next one. The predecessors form a tree, from which
+pointer doubling builds all paths at the end.
 """
 
 from __future__ import annotations
 
-import itertools
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgraph.session import cut_lineage
 
+MERGE_AFTER = 8  # rounds of improvements that are kept apart
+
 
 def weighted_adjacency(links: DataFrame, directed: bool = False) -> DataFrame:
     """``(src, dst, weight long)`` from link rows with both ends, a weight and distinct ends.
@@ -55,19 +60,45 @@ def _require_nodes(nodes: DataFrame, ids: list) -> None:
         raise ValueError(f"source {ids} is not a node of the graph")
 
 
-def _relax(state: DataFrame, offers: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Merge the best new ``offers`` into ``state``; ``fresh`` marks values that improved.
+class ImprovementLog:
+    """The least ``cost`` per key, kept as the rows that each round improved."""
 
-    One full join per round rewrites the state once; the next frontier is
-    the fresh rows, read back from the written state.
-    """
-    merged = state.drop("fresh").join(offers, keys, "full")
-    better = F.col(value).isNull() | (F.col("offer").isNotNull() & (F.col("offer") < F.col(value)))
-    return merged.select(
-        *keys,
-        F.when(better, F.col("offer")).otherwise(F.col(value)).alias(value),
-        better.alias("fresh"),
-    )
+    def __init__(self, start: DataFrame, keys: list[str]):
+        self.keys, self.rounds, self._parts = keys, 0, [cut_lineage(start)]
+
+    def add(self, offers: DataFrame, order: list[str] | None = None) -> DataFrame:
+        """Write those ``offers`` that are better than all before, and return them.
+
+        There is at most one offer per key. One that only equals an earlier cost needs more edges, so it loses.
+        With ``order``, the written column ``rank`` numbers them in that order, with gaps.
+        """
+        known = self._rows().select(*[F.col(key).alias(f"known_{key}") for key in self.keys], F.col("cost").alias("known_cost"))
+        same = reduce(lambda a, b: a & b, [F.col(key) == F.col(f"known_{key}") for key in self.keys])
+        fresh = offers.join(known, same & (F.col("known_cost") <= F.col("cost")), "left_anti")
+        if order:
+            fresh = fresh.repartitionByRange(*order).sortWithinPartitions(*order)
+            fresh = fresh.withColumn("rank", F.monotonically_increasing_id())
+        fresh = cut_lineage(fresh)
+        self._parts.append(fresh)
+        self.rounds += 1
+        if len(self._parts) > MERGE_AFTER:
+            self._parts = [cut_lineage(self.best())]
+        return fresh
+
+    def best(self) -> DataFrame:
+        """The best row of every key."""
+        rows = self._rows()
+        rest = [name for name in rows.columns if name not in (*self.keys, "cost")]
+        return rows.groupBy(*self.keys).agg(F.min(F.struct("cost", *rest)).alias("_best")).select(*self.keys, "_best.*")
+
+    def _rows(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, self._parts)
+
+
+def _start_at(nodes: DataFrame, source, **columns) -> DataFrame:
+    # One row for the source, with the type that node ids have.
+    row = nodes.sparkSession.range(1).select(F.lit(source).cast(nodes.schema["id"].dataType).alias("id"))
+    return row.withColumns(columns)
 
 
 def shortest_paths(adjacency: DataFrame, nodes: DataFrame, source) -> DataFrame:
@@ -75,39 +106,41 @@ def shortest_paths(adjacency: DataFrame, nodes: DataFrame, source) -> DataFrame:
 
     ``path`` is the node ids joined by ``-``; unreached nodes get NULLs.
     """
-    spark: SparkSession = adjacency.sparkSession
     _require_nodes(nodes, [source])
     adjacency = cut_lineage(adjacency)
     _require_no_negative(adjacency)
-    best = F.struct(F.col("cost"), F.col("hops"), F.col("path"))
-    state = cut_lineage(
-        spark.range(1).select(
-            F.lit(source).cast(nodes.schema["id"].dataType).alias("id"),
-            F.struct(
-                F.lit(0).cast("long").alias("cost"),
-                F.lit(0).alias("hops"),
-                F.array(F.lit(source).cast("long")).alias("path"),
-            ).alias("best"),
-            F.lit(True).alias("fresh"),
-        )
-    )
+    kind = nodes.schema["id"].dataType
+    start = _start_at(nodes, source, cost=F.lit(0).cast("long"), pred=F.lit(None).cast(kind), rank=F.lit(0).cast("long"))
+    log = ImprovementLog(start, ["id"])
+    frontier = start
     while True:
-        frontier = state.filter("fresh").select("id", "best")
-        reached = frontier.join(adjacency, frontier["id"] == adjacency["src"]).select(
-            F.col("dst").alias("id"),
-            (F.col("best.cost") + F.col("weight")).alias("cost"),
-            (F.col("best.hops") + 1).alias("hops"),
-            F.array_append(F.col("best.path"), F.col("dst").cast("long")).alias("path"),
+        offers = (
+            frontier.join(adjacency, frontier["id"] == adjacency["src"])
+            .select("dst", F.struct(F.col("cost") + F.col("weight"), "rank", "id").alias("offer"))
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.min("offer").alias("offer"))
+            .select("id", F.col("offer.col1").alias("cost"), F.col("offer.id").alias("pred"), F.col("offer.rank").alias("rank"))
         )
-        offers = reached.groupBy("id").agg(F.min(best).alias("offer"))
-        state = cut_lineage(_relax(state, offers, ["id"], "best"))
-        if state.filter("fresh").limit(1).count() == 0:
+        # All paths of a round have as many edges, so they sort like the predecessor's path, then the node.
+        frontier = log.add(offers, order=["rank", "id"])
+        if frontier.isEmpty():
             break
-    return nodes.select("id").join(state, "id", "left").select(
-        "id",
-        F.col("best.cost").alias("cost"),
-        F.array_join(F.transform("best.path", lambda x: x.cast("string")), "-").alias("path"),
-    )
+    reached = _tree_paths(log.best().select("id", "cost", "pred"), log.rounds)
+    return nodes.select("id").join(reached, "id", "left").select("id", "cost", "path")
+
+
+def _tree_paths(tree: DataFrame, longest: int) -> DataFrame:
+    """Add ``path`` to ``tree(id, cost, pred)``, whose paths have at most ``longest`` edges.
+
+    Every row holds the ids behind an ancestor, ``up``; each step puts the ancestor's own ids in front, which
+    doubles their number.
+    """
+    rows = cut_lineage(tree.select("id", "cost", F.col("pred").alias("up"), F.col("id").cast("string").alias("path")))
+    for _ in range(longest.bit_length()):
+        above = rows.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("path").alias("before"))
+        longer = rows.join(above, "up").select("id", "cost", F.col("next").alias("up"), F.concat_ws("-", "before", "path").alias("path"))
+        rows = cut_lineage(rows.filter("up IS NULL").unionByName(longer))
+    return rows
 
 
 def least_costs(adjacency: DataFrame, nodes: DataFrame, sources: DataFrame) -> DataFrame:
@@ -117,42 +150,24 @@ def least_costs(adjacency: DataFrame, nodes: DataFrame, sources: DataFrame) -> D
     """
     adjacency = cut_lineage(adjacency)
     _require_no_negative(adjacency)
-    state = cut_lineage(
-        sources.select(F.col("id").alias("origin"), "id", F.lit(0).cast("long").alias("cost"), F.lit(True).alias("fresh")).distinct()
-    )
-    while True:
-        frontier = state.filter("fresh")
-        offers = (
+    frontier = sources.select(F.col("id").alias("origin"), "id", F.lit(0).cast("long").alias("cost")).distinct()
+    log = ImprovementLog(frontier, ["origin", "id"])
+    while not frontier.isEmpty():
+        frontier = log.add(
             frontier.join(adjacency, frontier["id"] == adjacency["src"])
-            .select("origin", F.col("dst").alias("id"), (F.col("cost") + F.col("weight")).alias("offer"))
-            .groupBy("origin", "id")
-            .agg(F.min("offer").alias("offer"))
+            .groupBy("origin", F.col("dst").alias("id"))
+            .agg(F.min(F.col("cost") + F.col("weight")).alias("cost"))
         )
-        state = cut_lineage(_relax(state, offers, ["origin", "id"], "cost"))
-        if state.filter("fresh").limit(1).count() == 0:
-            break
-    return state.select("origin", "id", "cost")
+    return log.best().select("origin", "id", "cost")
 
 
 def hop_distances(adjacency: DataFrame, nodes: DataFrame, source) -> DataFrame:
     """``(id, hops)``: fewest edges from ``source`` (breadth-first), NULL when unreachable."""
-    spark: SparkSession = adjacency.sparkSession
     _require_nodes(nodes, [source])
     links = cut_lineage(adjacency.select("src", "dst").distinct())
-    state = cut_lineage(
-        spark.range(1).select(
-            F.lit(source).cast(nodes.schema["id"].dataType).alias("id"), F.lit(0).alias("hops"), F.lit(True).alias("fresh")
-        )
-    )
-    for depth in itertools.count(1):
-        frontier = state.filter("fresh")
-        offers = (
-            frontier.join(links, frontier["id"] == links["src"])
-            .select(F.col("dst").alias("id"))
-            .distinct()
-            .select("id", F.lit(depth).alias("offer"))
-        )
-        state = cut_lineage(_relax(state, offers, ["id"], "hops"))
-        if state.filter("fresh").limit(1).count() == 0:
-            break
-    return nodes.select("id").join(state, "id", "left").select("id", F.col("hops").cast("int").alias("hops"))
+    frontier = _start_at(nodes, source, cost=F.lit(0))
+    log = ImprovementLog(frontier, ["id"])
+    while not frontier.isEmpty():
+        reached = frontier.join(links, frontier["id"] == links["src"]).select(F.col("dst").alias("id")).distinct()
+        frontier = log.add(reached.withColumn("cost", F.lit(log.rounds + 1)))
+    return nodes.select("id").join(log.best(), "id", "left").select("id", F.col("cost").cast("int").alias("hops"))
