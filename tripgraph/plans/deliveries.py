@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from tripgraph.operators.curate import curated_rides
 from tripgraph.operators.graph import station_edges
 from tripgraph.operators.parsing import parse_trip_lines
 from tripgraph.operators.ranking import pagerank
-from tripgraph.session import cut_lineage
+from tripgraph.session import checkpoint_dir, cut_lineage
+from tripgraph.sources.daily_files import read_daily_files, write_daily_files
 from tripgraph.sources.tables import read_table
 
 DEFAULT_BIKE = 35143
@@ -24,6 +26,13 @@ def ingest_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated_rides(read_table(spark, data_dir, "rides"))
 
 
+def export_trip_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the curated trips as daily files in ``folder``, by default a new one, and return what these hold."""
+    folder = folder or f"{checkpoint_dir(spark).rstrip('/')}/trip-files-{uuid.uuid4().hex}"
+    write_daily_files(ingest_rides(spark, data_dir), folder)
+    return read_daily_files(spark, folder)
+
+
 def parse_ride_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed trips from raw trip file lines, valid lines only, one per trip id."""
     trips, _ = parse_trip_lines(read_table(spark, data_dir, "ride_files"))

@@ -1,8 +1,8 @@
-"""Per-bike views kept current by the curation stream: relocations and trip loops.
+"""Trip loops kept current by the curation stream.
 
 After each committed micro-batch the view is recomputed from the curated
 table and written in place, so late or corrected trips that split or remove
-a move (or a loop) are reflected in the next refresh. The recomputation uses
+a loop are reflected in the next refresh. The recomputation uses
 the skew-safe sequence operators; its cost follows the curated table, not
 the batch.
 """
@@ -11,16 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgraph.operators.sequences import fleet_relocations, trip_loops
+from tripgraph.operators.sequences import trip_loops
 
 SEQUENCE_COLUMNS = ["trip_id", "bike_id", "start_time", "stop_time", "start_station_name", "stop_station_name"]
 
 
-def refresh_relocations(spark: SparkSession, curated: DataFrame, table_dir: str) -> None:
-    """Rewrite the fleet's moves between stations from the curated trips."""
-    fleet_relocations(curated.select(*SEQUENCE_COLUMNS)).write.mode("overwrite").parquet(table_dir)
-
-
 def refresh_trip_loops(spark: SparkSession, curated: DataFrame, table_dir: str, size: int = 5) -> None:
     """Rewrite the simple closed loops of ``size`` trips from the curated trips."""
     trip_loops(curated.select(*SEQUENCE_COLUMNS), size).write.mode("overwrite").parquet(table_dir)
