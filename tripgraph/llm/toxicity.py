@@ -28,6 +28,7 @@ LANDMARKS = 300
 CLEAN_WEIGHT = 0.2  # what a word's use in one clean text weighs against one in a toxic text
 CLEAN_WORDS = 15_000  # words of clean texts that one fit weighs, hardest first, and as many others
 SPREAD_WORDS = 40_000  # words of clean texts that training chooses those from
+SCORED_WORDS = 30_000  # words whose subsequences are in memory at once
 SAMPLE_ROWS = 4_000  # labelled texts that training reads at most, give or take chance
 
 # Letters share 31 codes; signs that stand in for letters count as those. 0 is skipped.
@@ -102,9 +103,15 @@ def kernel_vectors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def word_scores(words: Words, weights: np.ndarray) -> np.ndarray:
-    """Kernel expansion of every word by ``weights`` per subsequence."""
-    owner, code, value = kernel_vectors(words)
-    return np.bincount(owner, value * weights[code], len(words.starts))
+    """Kernel expansion of every word by ``weights`` per subsequence. The words stand in ``data`` one after another."""
+    scores = []
+    for low in range(0, len(words.starts), SCORED_WORDS):
+        starts, ends = words.starts[low : low + SCORED_WORDS], words.ends[low : low + SCORED_WORDS]
+        first, last = starts[0], ends[-1]
+        part = Words(words.hashes[low : low + SCORED_WORDS], words.bounds, starts - first, ends - first, words.data[first:last])
+        owner, code, value = kernel_vectors(part)
+        scores.append(np.bincount(owner, value * weights[code], len(starts)))
+    return np.concatenate(scores)
 
 
 @dataclass
@@ -149,8 +156,9 @@ def _fit_machine(features: np.ndarray, sign: np.ndarray, weight: np.ndarray, rid
     beta = np.zeros(features.shape[1])
     for _ in range(30):
         active = sign * (features @ beta) < 1
-        x, w = features[active], weight[active]
-        new = np.linalg.solve((x.T * w) @ x + ridge * np.eye(len(beta)), (x.T * w) @ sign[active])
+        x, w = features[active].astype(np.float64), weight[active]
+        weighed = x.T * w
+        new = np.linalg.solve(weighed @ x + ridge * np.eye(len(beta)), weighed @ sign[active])
         if np.allclose(new, beta, atol=1e-9):
             break
         beta = new
@@ -203,12 +211,14 @@ def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds:
     roots, vectors = np.linalg.eigh(among)
     solid = roots > 1e-6 * roots.max()
     whiten = vectors[:, solid] / np.sqrt(roots[solid])
-    kernel = np.zeros((len(sample), len(chosen)))
+    kernel = np.zeros((len(sample), len(chosen)), np.float32)
     alike = np.flatnonzero(table.any(axis=1)[code])
     for column in range(len(chosen)):
         hit = alike[table[code[alike], column] > 0]
         kernel[:, column] = np.bincount(owner[hit], value[hit] * table[code[hit], column], len(sample))
-    features = np.concatenate([kernel @ whiten, np.ones((len(sample), 1))], axis=1)
+    features = np.ones((len(sample), whiten.shape[1] + 1), np.float32)
+    features[:, :-1] = kernel @ whiten.astype(np.float32)
+    del kernel, owner, code, value, alike
 
     spoken = np.flatnonzero(toxic[text] == 1)
     heads = np.flatnonzero(np.diff(text[spoken], prepend=-1))
