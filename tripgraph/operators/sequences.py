@@ -172,6 +172,17 @@ def is_simple_loop(legs: str, k: int) -> str:
     return "(" + " AND ".join(parts) + ")"
 
 
+def loop_runs(trips: DataFrame, size: int = 5) -> DataFrame:
+    """The loops of :func:`trip_loops`, each with the ``trip_id`` of its first trip."""
+    runs = trip_runs(ordered_trips(trips), size, LEG_FIELDS)
+    loops = runs.filter(F.expr(is_simple_loop("legs", size)))
+    out = [F.col("trip_id"), F.col("bike_id")]
+    for i in range(size):
+        for field in LEG_FIELDS:
+            out.append(F.col("legs")[i][field].alias(f"{field}_{i}"))
+    return loops.select(*out)
+
+
 def trip_loops(trips: DataFrame, size: int = 5) -> DataFrame:
     """Runs of ``size`` consecutive trips of one bike that form a simple closed loop.
 
@@ -179,13 +190,7 @@ def trip_loops(trips: DataFrame, size: int = 5) -> DataFrame:
     Output: ``bike_id``, then ``start_time_i, stop_time_i, start_station_name_i,
     stop_station_name_i`` for each leg i.
     """
-    runs = trip_runs(ordered_trips(trips), size, LEG_FIELDS)
-    loops = runs.filter(F.expr(is_simple_loop("legs", size)))
-    out = [F.col("bike_id")]
-    for i in range(size):
-        for field in LEG_FIELDS:
-            out.append(F.col("legs")[i][field].alias(f"{field}_{i}"))
-    return loops.select(*out)
+    return loop_runs(trips, size).drop("trip_id")
 
 
 def loop_counts_by_size(trips: DataFrame, max_size: int = 6) -> DataFrame:
