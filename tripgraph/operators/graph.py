@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripgraph.operators.components import connected_components
 from tripgraph.operators.quality import rows_per_rule
 from tripgraph.session import cut_lineage
 
@@ -192,17 +193,44 @@ def triangle_counts(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+def without_hanging_trees(pairs: DataFrame) -> DataFrame:
+    """The ``(node_a, node_b)`` links left once every tree that hangs on the graph is taken off: its 2-core.
+
+    Nodes with one or two links form chains. A chain with a loose end goes as a
+    whole, however long it is; that leaves at most half of a tree's branching
+    nodes, so rounds grow with the logarithm of its size, not with its depth.
+    """
+    left = cut_lineage(pairs.select("node_a", "node_b"))
+    while True:
+        degree = both_directions(left).groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+        thin = cut_lineage(degree.filter("n <= 2"))
+        ends = thin.filter("n = 1").select("id")
+        if ends.limit(1).count() == 0:
+            return left
+        inside = left
+        for end in ("node_a", "node_b"):
+            inside = inside.join(thin.select(F.col("id").alias(end)), end, "left_semi")
+        chains = cut_lineage(connected_components(inside, thin, "node_a", "node_b"))
+        loose = chains.join(ends, "id", "left_semi").select("component").distinct()
+        gone = chains.join(loose, "component", "left_semi")
+        for end in ("node_a", "node_b"):
+            left = left.join(gone.select(F.col("id").alias(end)), end, "left_anti")
+        left = cut_lineage(left)
+
+
 def core_numbers(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """k-core number of every node of an undirected graph of ``(node_a, node_b)`` pairs.
 
-    Distributed h-index iteration: every node starts at its degree and
+    Hanging trees are taken off first; their nodes have core number 1. On the
+    rest runs a distributed h-index iteration: every node starts at its degree and
     repeatedly takes the h-index of its neighbours' current values (never
     rising), which converges to the core number. The h-index of a node is
     max over distinct neighbour values c of min(c, #neighbours with value >= c),
     computed from a per-node histogram of distinct values, so a hub's
     neighbourhood is aggregated, never listed.
     """
-    ends = cut_lineage(both_directions(pairs))
+    linked = both_directions(pairs).select(F.col("src").alias("id")).distinct()
+    ends = cut_lineage(both_directions(without_hanging_trees(pairs)))
     core = cut_lineage(ends.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("core")))
     while True:
         own = core.select(F.col("id").alias("src"), F.col("core").alias("own"))
@@ -224,4 +252,5 @@ def core_numbers(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         core = nxt
         if changed == 0:
             break
-    return nodes.join(core, "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
+    found = linked.join(core, "id", "left").select("id", F.coalesce("core", F.lit(1)).alias("core"))
+    return nodes.join(found, "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
