@@ -107,6 +107,8 @@ def test_reports_from_trip_files(spark, tmp_path):
     ]
     (tmp_path / "csv" / "day.csv").write_text("\n".join([*lines, "cut off,"]) + "\n")
     main(["trip_file_reports", str(tmp_path / "data"), str(tmp_path / "out"), "--files", f"ride_files={tmp_path}/csv"])
+    rejected = spark.read.parquet(str(tmp_path / "out" / "rejected_lines")).collect()
+    assert [row["line"] for row in rejected] == ["cut off,"] and rejected[0]["reason"]
     assert _written(tmp_path / "out" / "top_bikes") == ["Row(bike_id=35143, totalTime=3600, numTrips=6)"]
     assert _written(tmp_path / "out" / "traffic")[1] == "Row(station='B', num_departure_trips=2, num_arrival_trips=1)"
     assert len(_written(tmp_path / "out" / "trip_loops")) == 1
@@ -116,6 +118,15 @@ def test_reports_from_trip_files(spark, tmp_path):
     ]
 
 
+def test_curated_trips_are_stored_by_start_date(spark, tmp_path):
+    days = [ride(n, 1, "A", "B", dt.datetime(2031, 5, 1 + n % 3)) for n in range(9)]
+    for rows in (days, [row for row in days if row["trip_id"] % 3]):  # the second run has no trip of the first day
+        rides_frame(spark, rows).write.mode("overwrite").parquet(str(tmp_path / "data" / "rides.parquet"))
+        main(["ingest_rides", str(tmp_path / "data"), str(tmp_path / "out")])
+        assert spark.read.parquet(str(tmp_path / "out")).count() == len(rows)
+    assert sorted(path.name for path in (tmp_path / "out").glob("start_date=*")) == ["start_date=2031-05-02", "start_date=2031-05-03"]
+
+
 def test_station_names(spark):
     docks = spark.createDataFrame(
         [(1, "Café Straße"), (2, "Main St"), (3, "MAIN ST"), (4, "Dock")], "station_id long, station_name string"

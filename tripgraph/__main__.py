@@ -4,7 +4,9 @@
 
 ``job`` is a job name from :mod:`tripgraph.plans` (for example
 ``station_traffic`` or ``shortest_paths``). Reports (``*_report``) are written
-as one ordered UTF-8 text file; everything else as Parquet. ``--files
+as one ordered UTF-8 text file; everything else as Parquet, the curated trips of
+``ingest_rides`` by start date. ``trip_file_reports`` puts the lines it rejects,
+with their reasons, into ``rejected_lines`` beside its reports. ``--files
 TABLE=FOLDER`` first stores a folder of text files as a table of ``data_dir``.
 """
 
@@ -15,6 +17,7 @@ import argparse
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tripgraph.operators.curate import write_curated
 from tripgraph.plans import deliveries, links, results, trips
 from tripgraph.session import cut_lineage
 from tripgraph.sources.lines import write_result_lines
@@ -45,15 +48,17 @@ def main(argv: list[str] | None = None) -> None:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     for table, _, folder in (item.partition("=") for item in args.files):
         store_text_table(spark, table, folder, args.data_dir)
-    result = find_job(args.job)(spark, args.data_dir)
+    job = find_job(args.job)
     if args.job == "trip_file_reports":
-        result = cut_lineage(result)
+        result = cut_lineage(job(spark, args.data_dir, rejected_dir=f"{args.output}/rejected_lines"))
         for report in deliveries.TRIP_REPORTS:
             write_result_lines(result.filter(F.col("report") == report), f"{args.output}/{report}")
     elif args.job.endswith("_report"):
-        write_result_lines(result, args.output)
+        write_result_lines(job(spark, args.data_dir), args.output)
+    elif args.job == "ingest_rides":
+        write_curated(job(spark, args.data_dir), args.output, replace=True)
     else:
-        result.write.mode("overwrite").parquet(args.output)
+        job(spark, args.data_dir).write.mode("overwrite").parquet(args.output)
 
 
 if __name__ == "__main__":

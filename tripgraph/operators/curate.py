@@ -63,16 +63,20 @@ def curated_rides(rides: DataFrame) -> DataFrame:
     return latest_trips(rides, RIDE_COLUMNS).select(*RIDE_COLUMNS)
 
 
-def write_curated(curated: DataFrame, path: str) -> None:
+def write_curated(curated: DataFrame, path: str, replace: bool = False) -> None:
     """Write the curated table partitioned by start date.
 
     Dynamic partition overwrite replaces only the start dates present in
-    ``curated``, so an incremental run rewrites just the days it touched.
+    ``curated``, so an incremental run rewrites just the days it touched. With
+    ``replace`` the table is written anew, and dates without trips go. Rows are
+    first brought together by date, in parts of even size, so that neither many
+    small files nor one huge day arise.
     """
     (
         curated.withColumn("start_date", F.to_date(readable_time("start_time")))
+        .hint("rebalance", F.col("start_date"))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace else "dynamic")
         .partitionBy("start_date")
         .parquet(path)
     )

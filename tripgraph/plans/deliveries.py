@@ -45,9 +45,17 @@ def ride_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected
 
 
-def trip_file_reports(spark: SparkSession, data_dir: str, bike_id: int = DEFAULT_BIKE) -> DataFrame:
-    """``(report, line_no, line)``: the five trip reports over the valid lines of raw trip files."""
-    trips = cut_lineage(parse_ride_files(spark, data_dir))
+def trip_file_reports(
+    spark: SparkSession, data_dir: str, bike_id: int = DEFAULT_BIKE, rejected_dir: str | None = None
+) -> DataFrame:
+    """``(report, line_no, line)``: the five trip reports over the valid lines of raw trip files.
+
+    The other lines are written to ``rejected_dir``, by default a new folder, with the first rule each breaks.
+    """
+    valid, rejected = parse_trip_lines(read_table(spark, data_dir, "ride_files"))
+    rejected_dir = rejected_dir or f"{checkpoint_dir(spark).rstrip('/')}/rejected-lines-{uuid.uuid4().hex}"
+    rejected.write.mode("overwrite").parquet(rejected_dir)
+    trips = cut_lineage(valid)
     ranks = pagerank(station_edges(trips)).withColumnRenamed("id", "station_name")
     made = [
         reports.traffic_report(usage.station_traffic(trips)),
