@@ -8,7 +8,8 @@ checkpoint folder, which survives the loss of an executor.
 
 from __future__ import annotations
 
-import os
+import mmap
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -25,6 +26,10 @@ from tripgraph.session import checkpoint_dir
 BATCH_BYTES = 8 << 20  # text handled at once inside a task
 SHARD_BYTES = 16 << 20  # text per shard of a key table
 
+# From Python 3.13 on, a mapped file needs no open file. Before, it does, and workers may open about 1,000.
+_UNTRACKED = {"trackfd": False} if sys.version_info >= (3, 13) else {}
+MAPPED_SHARDS = 4_000 if _UNTRACKED else 50  # shards of a table that a worker keeps mapped
+
 
 def pieces(batch: pa.RecordBatch, column: str = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``size`` bytes of text, whole rows only."""
@@ -122,12 +127,17 @@ def map_array(folder: str, name: str, dtype: type) -> np.ndarray:
     if info.type == fs.FileType.NotFound or not info.size:
         return np.zeros(0, dtype)
     if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(f"{root}/{name}", dtype, "r")
+        with open(f"{root}/{name}", "rb") as local:
+            return _mapped(local.fileno(), dtype)
     with tempfile.TemporaryFile() as local, store.open_input_stream(f"{root}/{name}") as source:
         while block := source.read(1 << 22):
             local.write(block)
         local.flush()
-        return np.memmap(local, dtype, "r")
+        return _mapped(local.fileno(), dtype)
+
+
+def _mapped(file: int, dtype: type) -> np.ndarray:
+    return np.frombuffer(mmap.mmap(file, 0, access=mmap.ACCESS_READ, **_UNTRACKED), dtype)
 
 
 class KeyTable:
@@ -154,6 +164,8 @@ class KeyTable:
         shards, cuts = by_shard(wanted, self.bits)
         for shard, low, high in zip(shards.tolist(), cuts, cuts[1:], strict=False):
             if shard not in self._open:
+                if len(self._open) >= MAPPED_SHARDS:
+                    del self._open[next(iter(self._open))]
                 self._open[shard] = (
                     map_array(self.folder, f"{self.name}-{shard}.keys", np.uint64),
                     map_array(self.folder, f"{self.name}-{shard}.values", self.dtype),
