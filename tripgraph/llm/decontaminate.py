@@ -18,9 +18,10 @@ from tripgraph.session import cut_lineage
 
 NUMBER, UNIT, NAME = "0num", "0unit", "0name"
 UNITS = "km|cm|mm|kg|mg|ml|miles?|metres?|meters?|feet|inch(?:es)?|grams?|litres?|liters?|hours?|minutes?|seconds?|days?|weeks?|years?|dollars?|euros?|cents?|percent|%|°C|°F"
-_CAPITALS = r"\p{Lu}[\p{L}'-]*(?: \p{Lu}[\p{L}'-]*)*"
+# Possessive repeats: Java matches others of a group by recursion, and a long list would overflow the stack.
+_CAPITALS = r"\p{Lu}[\p{L}'-]*+(?: \p{Lu}[\p{L}'-]*+)*+"
 READINGS = (rf"(?<=[\p{{Ll}},;] ){_CAPITALS}", rf"(?<!\p{{L}}){_CAPITALS}")  # names inside sentences only, and anywhere
-_NUMBERS = r"[0-9]+(?:[.,:/][0-9]+)*"
+_NUMBERS = r"[0-9]++(?:[.,:/][0-9]++)*+"
 _MEASURES = rf"{NUMBER} +({UNITS})(?![\p{{L}}\p{{N}}])"
 _BETWEEN = r"[^\p{L}\p{N}]+"
 
