@@ -193,12 +193,14 @@ def write_counts(packed: DataFrame, table: KeyTable, least: int = 1) -> None:
     packed.groupBy("shard").applyInArrow(save, "shard long, saved long").agg(F.sum("saved")).collect()
 
 
-def map_text(documents: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Run ``work`` over bounded parts of the text column ``text`` of every batch."""
+def map_text(
+    documents: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str, size: int = BATCH_BYTES
+) -> DataFrame:
+    """Run ``work`` over parts of every batch that hold about ``size`` bytes of the text column ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch):
+            for part in pieces(batch, size=size):
                 yield from work(part)
 
     return documents.mapInArrow(run, schema)

@@ -29,6 +29,9 @@ CLEAN_WEIGHT = 0.2  # what a word's use in one clean text weighs against one in
 CLEAN_WORDS = 15_000  # words of clean texts that one fit weighs, hardest first, and as many others
 SPREAD_WORDS = 40_000  # words of clean texts that training chooses those from
 SCORED_WORDS = 30_000  # words whose subsequences are in memory at once
+PART_BYTES = 2 << 20  # text that is scored at once
+PART_TEXTS = 500  # texts of the sample that are prepared or scored at once
+PART_WORDS = 8_192  # words whose features are computed at once
 SAMPLE_ROWS = 4_000  # labelled texts that training reads at most, give or take chance
 
 # Letters share 31 codes; signs that stand in for letters count as those. 0 is skipped.
@@ -148,17 +151,27 @@ class ToxicityModel:
             })
 
         columns = documents.select(F.col("doc_id").cast("long"), "text")
-        return shared.map_text(columns, work, "doc_id long, score double, predicted int")
+        return shared.map_text(columns, work, "doc_id long, score double, predicted int", PART_BYTES)
+
+
+def _apply(features: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    # In parts, because the product needs the features in double precision.
+    return np.concatenate([features[low : low + PART_WORDS] @ beta for low in range(0, len(features), PART_WORDS)])
 
 
 def _fit_machine(features: np.ndarray, sign: np.ndarray, weight: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
     # Squared-hinge support vector machine by Newton steps; the last feature is the constant.
     beta = np.zeros(features.shape[1])
     for _ in range(30):
-        active = sign * (features @ beta) < 1
-        x, w = features[active].astype(np.float64), weight[active]
-        weighed = x.T * w
-        new = np.linalg.solve(weighed @ x + ridge * np.eye(len(beta)), weighed @ sign[active])
+        active = np.flatnonzero(sign * _apply(features, beta) < 1)
+        square, side = ridge * np.eye(len(beta)), np.zeros(len(beta))
+        for low in range(0, len(active), PART_WORDS):
+            part = active[low : low + PART_WORDS]
+            x = features[part].astype(np.float64)
+            weighed = x.T * weight[part]
+            square += weighed @ x
+            side += weighed @ sign[part]
+        new = np.linalg.solve(square, side)
         if np.allclose(new, beta, atol=1e-9):
             break
         beta = new
@@ -179,7 +192,9 @@ def _fit_line(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds: int = 4) -> ToxicityModel:
     """Fit on labelled texts. Without both labels, every text gets the share of toxic ones."""
-    words = split_words(with_joined_words(texts), lower=True)
+    parts = [with_joined_words(texts.slice(low, PART_TEXTS)) for low in range(0, max(1, len(texts)), PART_TEXTS)]
+    words = split_words(pa.chunked_array([chunk for part in parts for chunk in getattr(part, "chunks", [part])]), lower=True)
+    del parts
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     if not 0 < toxic.sum() < len(toxic) or not len(words.starts):
         return ToxicityModel(np.zeros(_CODES), 0.0, float(np.log(share / (1 - share))))
@@ -211,13 +226,18 @@ def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds:
     roots, vectors = np.linalg.eigh(among)
     solid = roots > 1e-6 * roots.max()
     whiten = vectors[:, solid] / np.sqrt(roots[solid])
-    kernel = np.zeros((len(sample), len(chosen)), np.float32)
-    alike = np.flatnonzero(table.any(axis=1)[code])
-    for column in range(len(chosen)):
-        hit = alike[table[code[alike], column] > 0]
-        kernel[:, column] = np.bincount(owner[hit], value[hit] * table[code[hit], column], len(sample))
+    alike = table.any(axis=1)[code]
+    owner, code, value = owner[alike], code[alike], value[alike]
     features = np.ones((len(sample), whiten.shape[1] + 1), np.float32)
-    features[:, :-1] = kernel @ whiten.astype(np.float32)
+    for low in range(0, len(sample), PART_WORDS):
+        count = min(PART_WORDS, len(sample) - low)
+        part = slice(*np.searchsorted(owner, [low, low + count]))
+        kernel = np.zeros((count, len(chosen)), np.float32)
+        for column in range(len(chosen)):
+            shared_value = table[code[part], column]
+            hit = np.flatnonzero(shared_value)
+            kernel[:, column] = np.bincount(owner[part][hit] - low, value[part][hit] * shared_value[hit], count)
+        features[low : low + count, :-1] = kernel @ whiten.astype(np.float32)
     del kernel, owner, code, value, alike
 
     spoken = np.flatnonzero(toxic[text] == 1)
@@ -236,9 +256,9 @@ def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds:
         sign = np.where(speaks[used] > 0, 1.0, -1.0)
         weight = np.where(sign > 0, speaks[used], CLEAN_WEIGHT * np.maximum(1, clean_in[used]))
         beta = _fit_machine(features[used], sign, weight)
-        scores = features @ beta
+        scores = _apply(features, beta)
     raw = ToxicityModel(table @ (whiten @ beta[:-1]), 1.0, 0.0)
-    worst = np.concatenate([raw.odds(texts.slice(low, 500)) for low in range(0, len(texts), 500)])
+    worst = np.concatenate([raw.odds(texts.slice(low, PART_TEXTS)) for low in range(0, len(texts), PART_TEXTS)])
     return ToxicityModel(raw.weights, *_fit_line(worst, toxic))
 
 
