@@ -15,6 +15,8 @@ from tripgraph.operators.components import connected_components
 from tripgraph.operators.quality import rows_per_rule
 from tripgraph.session import cut_lineage
 
+FEW_CHANGES = 1_000_000  # changed nodes up to this many are sent to every task
+
 
 def station_edges(trips: DataFrame) -> DataFrame:
     """Distinct directed (start name, stop name) pairs ridden; self-pairs kept."""
@@ -227,15 +229,17 @@ def core_numbers(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     rising), which converges to the core number. The h-index of a node is
     max over distinct neighbour values c of min(c, #neighbours with value >= c),
     computed from a per-node histogram of distinct values, so a hub's
-    neighbourhood is aggregated, never listed.
+    neighbourhood is aggregated, never listed. Once few values change, only
+    nodes beside those are computed again.
     """
     linked = both_directions(pairs).select(F.col("src").alias("id")).distinct()
     ends = cut_lineage(both_directions(without_hanging_trees(pairs)))
     core = cut_lineage(ends.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("core")))
+    near = ends
     while True:
         own = core.select(F.col("id").alias("src"), F.col("core").alias("own"))
         theirs = core.select(F.col("id").alias("dst"), F.col("core").alias("val"))
-        seen = ends.join(theirs, "dst").join(own, "src").select(
+        seen = near.join(theirs, "dst").join(own, "src").select(
             "src", F.least("val", "own").alias("val")
         )
         hist = seen.groupBy("src", "val").agg(F.count(F.lit(1)).alias("n"))
@@ -247,10 +251,16 @@ def core_numbers(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             .groupBy(F.col("src").alias("id"))
             .agg(F.max("h").cast("int").alias("core"))
         )
-        nxt = cut_lineage(h)
-        changed = nxt.join(core, "id").filter(nxt["core"] != core["core"]).limit(1).count()
-        core = nxt
-        if changed == 0:
+        lower = h.withColumnRenamed("core", "lower")
+        changed = cut_lineage(lower.join(core, "id").filter("lower < core").select("id", "lower"))
+        count = changed.count()
+        if count == 0:
             break
+        core = cut_lineage(core.join(changed, "id", "left").select("id", F.coalesce("lower", "core").alias("core")))
+        near = ends
+        if count <= FEW_CHANGES:
+            moved = F.broadcast(changed.select(F.col("id").alias("dst")))
+            beside = cut_lineage(ends.join(moved, "dst", "left_semi").select("src").distinct())
+            near = ends.join(beside, "src", "left_semi")
     found = linked.join(core, "id", "left").select("id", F.coalesce("core", F.lit(1)).alias("core"))
     return nodes.join(found, "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
