@@ -46,7 +46,7 @@ def write_daily_files(trips: DataFrame, folder: str) -> None:
     complete.
     """
     spark = trips.sparkSession
-    rows = cut_lineage(_with_lines(trips))
+    rows = _with_lines(cut_lineage(trips))  # lines would double what is written here, and are quickly made
     rows.filter("reason IS NOT NULL").select(*trips.columns, "reason").write.parquet(f"{folder}/{REJECTED}")
     (
         rows.filter("reason IS NULL")
