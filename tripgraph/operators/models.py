@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tripgraph.functions.times import clock_hour, readable_time
 from tripgraph.operators.usage import haversine_km
+from tripgraph.session import cut_lineage
 
 def held_out() -> Column:
     """Trips kept out of training and scored: ``trip_id % 10 == 0``."""
@@ -131,7 +132,8 @@ def forecast_hourly_departures(trips: DataFrame, train_until: str, horizon_hours
     only; the forecast grid is generated per station with ``sequence``.
     """
     start = readable_time("start_time")
-    hourly = (
+    # Written once: the steps below read the counts several times, never the trips.
+    hourly = cut_lineage(
         trips.select("start_station_id", clock_hour(start).alias("hour"))
         .filter(F.col("start_station_id").isNotNull() & F.col("hour").isNotNull())
         .groupBy("start_station_id", "hour")

@@ -326,7 +326,7 @@ def user_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_demand_forecast(spark: SparkSession, data_dir: str, train_until: str = "2031-07-25 00:00:00") -> DataFrame:
     """Hourly departures per station for the week after ``train_until``."""
-    trips = cut_lineage(curated(spark, data_dir, ["start_station_id", "start_time"]))
+    trips = curated(spark, data_dir, ["start_station_id", "start_time"])
     return models.forecast_hourly_departures(trips, train_until)
 
 
