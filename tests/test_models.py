@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 
 from tests.compare import duckdb_rows
+from tripgraph.operators import models
 from tripgraph.plans import trips
 from tripgraph.plans.trips_sql import CURATED, readable
 
@@ -50,3 +51,10 @@ def test_demand_forecast_beats_station_means(spark, data_root):
     baseline = ((merged["mean"] - merged.n) ** 2).sum()
     assert sse <= 0.95 * baseline
     assert np.isfinite(sse)
+
+
+def test_training_rows_are_spread_over_enough_tasks(spark):
+    rows = spark.range(0, 1_000, numPartitions=1)
+    spread = models.in_even_parts(rows, size=10)
+    assert spread.rdd.getNumPartitions() == 100 and spread.count() == 1_000
+    assert models.in_even_parts(rows, size=1_000).rdd.getNumPartitions() == 1

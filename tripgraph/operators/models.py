@@ -21,6 +21,19 @@ from tripgraph.functions.times import clock_hour, readable_time
 from tripgraph.operators.usage import haversine_km
 from tripgraph.session import cut_lineage
 
+TRAINING_ROWS = 1_000_000  # trips whose feature vectors one task keeps while a model is fitted
+
+
+def in_even_parts(rows: DataFrame, size: int = TRAINING_ROWS) -> DataFrame:
+    """``rows`` in parts of about ``size``, if there are more of them than the cluster has cores.
+
+    Files are read in parts of even size on disk. Well-compressed ones hold so
+    many rows that their feature vectors would overload a task.
+    """
+    parts = -(-rows.count() // size)
+    return rows.repartition(parts) if parts > rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 def held_out() -> Column:
     """Trips kept out of training and scored: ``trip_id % 10 == 0``."""
     return F.col("trip_id") % 10 == 0
@@ -119,7 +132,8 @@ def predict_customers(trips: DataFrame) -> DataFrame:
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50),
         ]
     )
-    model = pipeline.fit(data.filter(~held_out()))
+    inputs = ["label", "hour", "weekday", *(name for name in features if not name.startswith("c_"))]
+    model = pipeline.fit(in_even_parts(data.filter(~held_out()).select(*inputs)))
     scored = model.transform(data.filter(held_out()))
     return scored.select("trip_id", vector_to_array("probability")[1].alias("p_customer"))
 
