@@ -52,6 +52,22 @@ def test_replaying_a_batch_changes_nothing(spark, tmp_path):
     assert sorted(map(tuple, ingest.read_curated(spark, table).collect())) == before
 
 
+def test_a_batch_rewrites_no_earlier_trips(spark, tmp_path):
+    t = dt.datetime(2031, 6, 1, 8, 0, 0)
+    table = tmp_path / "curated"
+    first = [ride(i, 10, "A", "B", t + dt.timedelta(minutes=i)) for i in range(20)]
+    ingest.merge_deliveries(rides_frame(spark, first), str(table), str(tmp_path / "stage0"))
+    written = {path: path.stat().st_mtime_ns for path in table.rglob("*.parquet")}
+    # A correction and a new trip on the same day; then a record older than what is stored.
+    second = [ride(3, 10, "A", "D", t, 900, received=t + dt.timedelta(days=2)), ride(30, 10, "B", "C", t)]
+    ingest.merge_deliveries(rides_frame(spark, second), str(table), str(tmp_path / "stage1"))
+    third = [ride(3, 10, "A", "E", t, 5, received=t + dt.timedelta(days=1))]
+    ingest.merge_deliveries(rides_frame(spark, third), str(table), str(tmp_path / "stage2"))
+    assert written.items() <= {path: path.stat().st_mtime_ns for path in table.rglob("*.parquet")}.items()
+    got = sorted(map(str, ingest.read_curated(spark, str(table)).collect()))
+    assert got == sorted(map(str, curated_rides(rides_frame(spark, first + second + third)).collect()))
+
+
 def test_bike_totals_follow_corrections(spark, tmp_path):
     from tripgraph.operators.usage import top_bikes
     from tripgraph.streaming import monitors
