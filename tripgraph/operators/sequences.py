@@ -174,7 +174,11 @@ def is_simple_loop(legs: str, k: int) -> str:
 
 def loop_runs(trips: DataFrame, size: int = 5) -> DataFrame:
     """The loops of :func:`trip_loops`, each with the ``trip_id`` of its first trip."""
-    runs = trip_runs(ordered_trips(trips), size, LEG_FIELDS)
+    return closed_loops(trip_runs(ordered_trips(trips), size, LEG_FIELDS), size)
+
+
+def closed_loops(runs: DataFrame, size: int) -> DataFrame:
+    """The ``runs`` (``bike_id``, ``trip_id``, ``legs``) that form a simple closed loop, with one column per leg and field."""
     loops = runs.filter(F.expr(is_simple_loop("legs", size)))
     out = [F.col("trip_id"), F.col("bike_id")]
     for i in range(size):

@@ -7,12 +7,11 @@ the difference. The cost follows the batch, not the table of all trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripgraph.operators.sequences import loop_runs
-from tripgraph.session import cut_lineage
-from tripgraph.streaming.riding_order import TRIP, neighbourhood, present_trips, record_entries
+from tripgraph.operators.sequences import LEG_FIELDS, closed_loops
+from tripgraph.streaming.riding_order import TRIP, neighbourhood, present_trips, record_entries, riding_log
 
 
 def loop_changes(batch: DataFrame, batch_id: int, state_dir: str, size: int = 5) -> None:
@@ -21,20 +20,29 @@ def loop_changes(batch: DataFrame, batch_id: int, state_dir: str, size: int = 5)
     ``batch`` holds delivered trip records, whole days and in order of arrival.
     A loop is told by its first ``trip_id``.
     """
-    present = present_trips(batch.sparkSession, state_dir, batch_id)
-    entries = record_entries(batch, batch_id, state_dir, present)
-    # A trip sent again unchanged leaves and enters, which comes to nothing.
-    moved = entries.groupBy(*TRIP).agg(F.sum("sign").alias("sign")).filter("sign != 0")
-    if present is None:
-        changes = loop_runs(moved.select(*TRIP), size).withColumn("change", F.lit("added"))
-    else:
-        before = cut_lineage(neighbourhood(moved, present, size - 1))
-        after = before.withColumn("sign", F.lit(1)).unionByName(moved).groupBy(*TRIP).agg(F.sum("sign").alias("sign")).filter("sign > 0")
-        found = loop_runs(before, size).withColumn("sign", F.lit(-1)).unionByName(loop_runs(after, size).withColumn("sign", F.lit(1)))
-        values = [name for name in found.columns if name != "sign"]
-        differing = found.groupBy(*values).agg(F.sum("sign").alias("sign")).filter("sign != 0")
-        changes = differing.withColumn("change", F.when(F.col("sign") > 0, "added").otherwise("removed")).drop("sign")
-    changes.write.mode("overwrite").parquet(f"{state_dir}/changes/batch={batch_id}")
+    spark = batch.sparkSession
+    with riding_log(spark, state_dir) as log:
+        present = present_trips(spark, log, batch_id)
+        entries = record_entries(batch, batch_id, log, present)
+        # A trip sent again unchanged leaves and enters, which comes to nothing.
+        moved = entries.groupBy(*TRIP).agg(F.sum("sign").alias("sign")).filter("sign != 0")
+        if present is None:
+            changes = _loops(moved, size).withColumn("change", F.lit("added"))
+        else:
+            before = neighbourhood(moved, present, size - 1).withColumn("sign", F.lit(1).cast("long"))
+            after = before.unionByName(moved).groupBy(*TRIP).agg(F.sum("sign").alias("sign")).filter("sign > 0")
+            found = _loops(before, size).withColumn("sign", F.lit(-1)).unionByName(_loops(after, size).withColumn("sign", F.lit(1)))
+            values = [name for name in found.columns if name != "sign"]
+            differing = found.groupBy(*values).agg(F.sum("sign").alias("sign")).filter("sign != 0")
+            changes = differing.withColumn("change", F.when(F.col("sign") > 0, "added").otherwise("removed")).drop("sign")
+        changes.write.mode("overwrite").parquet(f"{state_dir}/changes/batch={batch_id}")
+
+
+def _loops(trips: DataFrame, size: int) -> DataFrame:
+    # A batch has few trips of each bike, and they already lie together by bike.
+    onwards = Window.partitionBy("bike_id").orderBy("started", "trip_id").rowsBetween(0, size - 1)
+    legs = F.collect_list(F.struct(*LEG_FIELDS)).over(onwards)
+    return closed_loops(trips.select("bike_id", "trip_id", legs.alias("legs")), size)
 
 
 def read_changes(spark: SparkSession, state_dir: str) -> DataFrame:
