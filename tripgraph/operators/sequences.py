@@ -177,10 +177,13 @@ def loop_runs(trips: DataFrame, size: int = 5) -> DataFrame:
     return closed_loops(trip_runs(ordered_trips(trips), size, LEG_FIELDS), size)
 
 
-def closed_loops(runs: DataFrame, size: int) -> DataFrame:
-    """The ``runs`` (``bike_id``, ``trip_id``, ``legs``) that form a simple closed loop, with one column per leg and field."""
+def closed_loops(runs: DataFrame, size: int, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``runs`` (``bike_id``, ``trip_id``, ``legs``) that form a simple closed loop, with one column per leg and field.
+
+    Further columns of ``runs`` named in ``keep`` come after ``bike_id``.
+    """
     loops = runs.filter(F.expr(is_simple_loop("legs", size)))
-    out = [F.col("trip_id"), F.col("bike_id")]
+    out = [F.col("trip_id"), F.col("bike_id"), *map(F.col, keep)]
     for i in range(size):
         for field in LEG_FIELDS:
             out.append(F.col("legs")[i][field].alias(f"{field}_{i}"))

@@ -27,11 +27,17 @@ def loop_changes(batch: DataFrame, batch_id: int, state_dir: str, size: int = 5)
         # A trip sent again unchanged leaves and enters, which comes to nothing.
         moved = entries.groupBy(*TRIP).agg(F.sum("sign").alias("sign")).filter("sign != 0")
         if present is None:
-            changes = _loops(moved, size).withColumn("change", F.lit("added"))
+            changes = _loops(moved.withColumn("sign", F.lit(1)), size).drop("sign").withColumn("change", F.lit("added"))
         else:
-            before = neighbourhood(moved, present, size - 1).withColumn("sign", F.lit(1).cast("long"))
-            after = before.unionByName(moved).groupBy(*TRIP).agg(F.sum("sign").alias("sign")).filter("sign > 0")
-            found = _loops(before, size).withColumn("sign", F.lit(-1)).unionByName(_loops(after, size).withColumn("sign", F.lit(1)))
+            near = neighbourhood(moved, present, size - 1).withColumns({"was": F.lit(1), "sign": F.lit(1).cast("long")})
+            # Brought together by bike once, for the trips as they were and as they are now.
+            beside = near.unionByName(moved.withColumn("was", F.lit(0))).repartition(log[1], "bike_id")
+            trips = beside.groupBy(*TRIP).agg(F.sum("was").alias("was"), F.sum("sign").alias("sign"))
+            states = F.array(
+                F.struct(F.lit(-1).alias("sign"), (F.col("was") > 0).alias("present")),
+                F.struct(F.lit(1).alias("sign"), (F.col("sign") > 0).alias("present")),
+            )
+            found = _loops(trips.select(*TRIP, F.inline(states)).filter("present"), size)
             values = [name for name in found.columns if name != "sign"]
             differing = found.groupBy(*values).agg(F.sum("sign").alias("sign")).filter("sign != 0")
             changes = differing.withColumn("change", F.when(F.col("sign") > 0, "added").otherwise("removed")).drop("sign")
@@ -39,10 +45,11 @@ def loop_changes(batch: DataFrame, batch_id: int, state_dir: str, size: int = 5)
 
 
 def _loops(trips: DataFrame, size: int) -> DataFrame:
+    """The loops among the trips of each ``sign``."""
     # A batch has few trips of each bike, and they already lie together by bike.
-    onwards = Window.partitionBy("bike_id").orderBy("started", "trip_id").rowsBetween(0, size - 1)
+    onwards = Window.partitionBy("bike_id", "sign").orderBy("started", "trip_id").rowsBetween(0, size - 1)
     legs = F.collect_list(F.struct(*LEG_FIELDS)).over(onwards)
-    return closed_loops(trips.select("bike_id", "trip_id", legs.alias("legs")), size)
+    return closed_loops(trips.select("bike_id", "trip_id", "sign", legs.alias("legs")), size, ["sign"])
 
 
 def read_changes(spark: SparkSession, state_dir: str) -> DataFrame:
