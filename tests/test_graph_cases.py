@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import SIX_NODES, links_frame
 from tripgraph.operators import graph, spanning
-from tripgraph.operators.paths import hop_distances, least_costs, shortest_paths, weighted_adjacency
+from tripgraph.operators.paths import HubCosts, hop_distances, least_costs, shortest_paths, weighted_adjacency
 
 GOLDEN = {1: (0, "1"), 2: (3, "1-2"), 3: (4, "1-3"), 4: (5, "1-2-4"), 5: (6, "1-2-4-5"), 6: (10, "1-2-4-5-6")}
 
@@ -87,6 +87,27 @@ def test_least_costs_from_several_origins(spark):
     assert (1, 7) not in got and len(got) == 6 + 6 + 2
 
 
+def test_more_origins_than_fit_one_row(spark, monkeypatch):
+    monkeypatch.setattr("tripgraph.operators.paths.HUBS_AT_ONCE", 2)
+    links = links_frame(spark, SIX_NODES)
+    nodes = graph.link_nodes(links)
+    got = {(r.origin, r.id): r.cost for r in least_costs(weighted_adjacency(links), nodes, nodes.filter("id IN (1, 3, 6)")).collect()}
+    assert len(got) == 18 and got[(1, 6)] == got[(6, 1)] == 10 and got[(6, 3)] == got[(3, 6)] == 9
+
+
+def test_links_and_known_costs_are_read_without_a_shuffle(spark):
+    links = links_frame(spark, SIX_NODES)
+    starts = spark.range(1, 2).selectExpr("id", "0L AS cost_0")
+    state = HubCosts(weighted_adjacency(links), starts, ["cost_0"])
+    try:
+        state.relax(state.improved())
+        for rows in (state.best(), state.offered(state.improved())):
+            assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert {r.id: r.cost_0 for r in state.best().collect()} == {1: 0, 2: 3, 3: 4}
+    finally:
+        state.close()
+
+
 def test_forest_weights(spark):
     links = links_frame(spark, SIX_NODES + " 7-8:2")
     nodes = graph.link_nodes(links).unionByName(spark.createDataFrame([(9,)], "id bigint"))

@@ -17,12 +17,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripgraph.session import cut_lineage
+from tripgraph.session import create_bucketed, cut_lineage, unused_table_name
 
 MERGE_AFTER = 8  # rounds of improvements that are kept apart
+HUBS_AT_ONCE = 16  # a node's costs from so many hubs stand in one row
 
 
 def weighted_adjacency(links: DataFrame, directed: bool = False) -> DataFrame:
@@ -143,22 +145,110 @@ def _tree_paths(tree: DataFrame, longest: int) -> DataFrame:
     return rows
 
 
+class HubCosts:
+    """Least cost per node and hub, kept as the rows that each round improved.
+
+    A row holds a node's costs from all hubs, one column each, NULL where it improved nothing. The table is
+    bucketed by node, as the links are by their start, so a round shuffles only what links offer to nodes.
+    """
+
+    def __init__(self, adjacency: DataFrame, starts: DataFrame, costs: list[str]):
+        self.spark, self.costs, self.round, self._merged = adjacency.sparkSession, costs, 0, 0
+        self._links, self._log = unused_table_name(), unused_table_name()
+        kind = starts.schema["id"].dataType.simpleString()
+        create_bucketed(self.spark, self._links, f"src {kind}, dst {kind}, weight bigint", "src")
+        create_bucketed(self.spark, self._log, f"id {kind}, {', '.join(f'{c} bigint' for c in costs)}, round int", "id", "round")
+        adjacency.select("src", "dst", "weight").repartition("src").write.insertInto(self._links)
+        self._write(starts, 0)
+
+    def best(self) -> DataFrame:
+        """The least costs of every node reached so far."""
+        # What was merged after a round stands under its negative number.
+        number = F.col("round")
+        rows = self.spark.table(self._log).filter((number == -self._merged) | (number > self._merged))
+        return rows.groupBy("id").agg(*[F.min(c).alias(c) for c in self.costs])
+
+    def improved(self) -> DataFrame:
+        """What the last round improved."""
+        return self.spark.table(self._log).filter(F.col("round") == self.round).drop("round")
+
+    def offered(self, frontier: DataFrame) -> DataFrame:
+        """What the links of the nodes in ``frontier`` offer to their other ends."""
+        links = self.spark.table(self._links)
+        met = links.join(frontier.hint("shuffle_hash"), links["src"] == frontier["id"])
+        return met.select(F.col("dst").alias("id"), *[(F.col(c) + F.col("weight")).alias(c) for c in self.costs])
+
+    def relax(self, frontier: DataFrame) -> None:
+        """Offer the costs in ``frontier`` to all neighbours, and write those that are better than all before."""
+        offers = self.offered(frontier).groupBy("id").agg(*[F.min(c).alias(c) for c in self.costs])
+        known = self.best().select("id", *[F.col(c).alias(f"known_{c}") for c in self.costs])
+        better = {c: F.col(c) < F.coalesce(f"known_{c}", F.col(c) + 1) for c in self.costs}
+        self._write(_where(offers.join(known, "id", "left"), better), self.round + 1)
+        self.round += 1
+        if self.round - self._merged >= MERGE_AFTER:
+            self._write(self.best(), -self.round)
+            self._merged = self.round
+
+    def _write(self, rows: DataFrame, number: int) -> None:
+        rows.select("id", *self.costs, F.lit(number).alias("round")).write.insertInto(self._log)
+
+    def close(self) -> None:
+        """Forget the names of both tables; their files stay."""
+        for name in (self._links, self._log):
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _where(rows: DataFrame, wanted: dict[str, Column]) -> DataFrame:
+    # Filtered before the costs are cleared: a filter on the cleared ones would keep the optimizer busy for very long.
+    kept = rows.filter(reduce(lambda a, b: a | b, wanted.values()))
+    return kept.select("id", *[F.when(condition, F.col(name)).alias(name) for name, condition in wanted.items()])
+
+
+def _between(rows: DataFrame, costs: list[str], above: int, limit: int) -> DataFrame:
+    return _where(rows, {c: (F.col(c) > above) & (F.col(c) <= limit) for c in costs})
+
+
+def _least(rows: DataFrame, costs: list[str], above: int) -> int | None:
+    return rows.agg(F.min(F.array_min(F.array(*[F.when(F.col(c) > above, F.col(c)) for c in costs])))).first()[0]
+
+
 def least_costs(adjacency: DataFrame, nodes: DataFrame, sources: DataFrame) -> DataFrame:
     """``(origin, id, cost)`` for every node reachable from every origin in ``sources`` (column ``id``).
 
-    Costs only, no paths; all origins relax together in one frontier.
+    Costs only, no paths. Origins are relaxed together, ``HUBS_AT_ONCE`` at a time. Low costs go first, in steps of
+    two average links: once no cost up to a limit improves, all of them are final, so few are offered twice.
     """
     adjacency = cut_lineage(adjacency)
     _require_no_negative(adjacency)
-    frontier = sources.select(F.col("id").alias("origin"), "id", F.lit(0).cast("long").alias("cost")).distinct()
-    log = ImprovementLog(frontier, ["origin", "id"])
-    while not frontier.isEmpty():
-        frontier = log.add(
-            frontier.join(adjacency, frontier["id"] == adjacency["src"])
-            .groupBy("origin", F.col("dst").alias("id"))
-            .agg(F.min(F.col("cost") + F.col("weight")).alias("cost"))
-        )
-    return log.best().select("origin", "id", "cost")
+    step = int(2 * (adjacency.agg(F.avg("weight")).first()[0] or 0))
+    origins = [row["id"] for row in sources.select("id").distinct().orderBy("id").collect()]
+    kind = nodes.schema["id"].dataType
+    found = nodes.limit(0).select(F.col("id").alias("origin"), "id", F.lit(0).cast("long").alias("cost"))
+    for first in range(0, len(origins), HUBS_AT_ONCE):
+        found = found.unionByName(_costs_from(adjacency, origins[first : first + HUBS_AT_ONCE], kind, step))
+    return found
+
+
+def _costs_from(adjacency: DataFrame, origins: list, kind: T.DataType, step: int) -> DataFrame:
+    costs = [f"cost_{place}" for place in range(len(origins))]
+    starts = adjacency.sparkSession.range(len(origins)).select(
+        F.element_at(F.array(*map(F.lit, origins)), F.col("id").cast("int") + 1).cast(kind).alias("id"),
+        *[F.when(F.col("id") == place, F.lit(0).cast("long")).alias(name) for place, name in enumerate(costs)],
+    )
+    state = HubCosts(adjacency, starts, costs)
+    try:
+        settled = -1
+        while (low := _least(state.best(), costs, settled)) is not None:
+            limit = low + step
+            state.relax(_between(state.best(), costs, settled, limit))
+            while (low := _least(state.improved(), costs, settled)) is not None and low <= limit:
+                state.relax(_between(state.improved(), costs, settled, limit))
+            settled = limit
+        best = cut_lineage(state.best())
+    finally:
+        state.close()
+    each = F.array(*[F.struct(F.lit(origin).cast(kind).alias("origin"), F.col(name).alias("cost")) for origin, name in zip(origins, costs, strict=True)])
+    return best.select("id", F.explode(each).alias("of")).select("of.origin", "id", "of.cost").filter("cost IS NOT NULL")
 
 
 def hop_distances(adjacency: DataFrame, nodes: DataFrame, source) -> DataFrame:

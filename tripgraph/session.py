@@ -50,3 +50,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/tripgraph-{_RUN}/{next(_SERIAL):06d}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def unused_table_name() -> str:
+    """A table name that nothing else in the session has."""
+    return f"tripgraph_{_RUN}_{next(_SERIAL):06d}"
+
+
+def create_bucketed(spark: SparkSession, name: str, columns: str, by: str, part: str | None = None) -> None:
+    """Create an empty table in the checkpoint folder, bucketed ``by`` a column, with one folder per value of ``part``.
+
+    It has as many buckets as shuffles have partitions, so joins and groupings by that column read it without a
+    shuffle. Dropping the table leaves its files.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    place = f"{checkpoint_dir(spark).rstrip('/')}/tripgraph-{_RUN}/{name}".replace("\\", "\\\\").replace("'", "\\'")
+    parts = f"PARTITIONED BY ({part}) " if part else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {parts}CLUSTERED BY ({by}) INTO {buckets} BUCKETS LOCATION '{place}'")
