@@ -63,6 +63,23 @@ def test_result_lines_round_trip(spark, tmp_path):
     assert [(r.line_no, r.line) for r in back.orderBy("line_no").collect()] == [(i + 1, t) for i, t in enumerate(text)]
 
 
+def test_lines_are_numbered_over_file_splits_without_a_shuffle(spark, tmp_path):
+    """Files read in many splits, an empty one and one of a single line."""
+    texts = {"long": [f"line {n}" for n in range(500)], "other": ["", " ", "x"] * 100, "empty": [], "one": ["only"]}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000b")
+    try:
+        back = read_result_lines(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {(row.file_name.rpartition("/")[2], row.line_no, row.line) for row in back.collect()}
+    assert got == {(name, n, line) for name, lines in texts.items() for n, line in enumerate(lines, 1)}
+    assert back.count() == len(got)
+    assert "hashpartitioning" not in back._jdf.queryExecution().executedPlan().toString()
+
+
 def test_row_literals_follow_python_repr(spark):
     # Names made up for the test: quotes, a backslash and a control character.
     names = ["Plain St", "O'Hara Ave", "Say \"hi\" & 'bye'", "Back\\slash", "Tab\tHere", "Café Élan", None]

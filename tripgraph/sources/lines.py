@@ -41,6 +41,8 @@ def read_result_lines(spark: SparkSession, path: str) -> DataFrame:
         "_first",
         (F.sum("_rows").over(earlier) - F.col("_rows")).alias("_before"),
     )
+    # One row per file split. Once stored, its size is known, and unless it is large the lines meet it without a shuffle.
+    blocks = cut_lineage(blocks)
     return raw.join(blocks, ["file_name", "_block"]).select(
         "file_name",
         (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("long").alias("line_no"),
