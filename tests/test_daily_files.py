@@ -8,6 +8,8 @@ import os
 import pytest
 
 from tests.builders import ride, rides_frame
+from tripgraph.session import cut_lineage
+from tripgraph.sources import daily_files
 from tripgraph.sources.daily_files import read_daily_files, write_daily_files
 from tripgraph.sources.trips import TRIP_FIELDS
 
@@ -48,3 +50,28 @@ def test_published_files_are_never_replaced(spark, tmp_path):
     write_daily_files(trips, str(tmp_path / "files"))
     with pytest.raises(Exception, match="already exists"):
         write_daily_files(trips, str(tmp_path / "files"))
+
+
+def test_trips_are_checked_once_for_both_outputs(spark, tmp_path, monkeypatch):
+    t = dt.datetime(2031, 6, 1)
+    stored = []
+
+    def store(rows):
+        stored.append(cut_lineage(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(daily_files, "cut_lineage", store)
+    trips = rides_frame(spark, [ride(1, 1, "A", "B", t), ride(2, 1, "A, north", "B", t), ride(3, None, None, None, t, start_time=None)])
+    write_daily_files(trips, str(tmp_path / "files"))
+    [checked] = stored
+    reasons = {row["trip_id"]: row["reason"] for row in checked.collect()}
+    assert reasons == {1: None, 2: "comma or line break in a text field", 3: "start time missing or unreadable"}
+    rejected = spark.read.parquet(str(tmp_path / "files" / "_rejected"))
+    assert rejected.columns == [*trips.columns, "reason"]
+    assert sorted(row["trip_id"] for row in rejected.collect()) == [2, 3]
+
+
+def test_without_trips_there_are_no_files(spark, tmp_path):
+    write_daily_files(rides_frame(spark, []), str(tmp_path / "files"))
+    assert [name for name in os.listdir(tmp_path / "files") if name[0] not in "._"] == []
+    assert spark.read.parquet(str(tmp_path / "files" / "_rejected")).count() == 0

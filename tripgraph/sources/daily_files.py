@@ -6,7 +6,7 @@ such a line cannot hold go to a table of their own with the reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,21 +19,23 @@ REJECTED = "_rejected"  # readers skip names that begin with an underscore
 _STAGED = "_staged"
 
 
-def _with_lines(trips: DataFrame) -> DataFrame:
-    # Each trip's file, line and sort keys, or the reason why it has none.
+def _reason() -> Column:
+    # Why a trip has no line; NULL if it has one.
     texts = [F.coalesce(name, F.lit("")) for name, kind in TRIP_FIELDS if isinstance(kind, T.StringType)]
-    reason = (
+    return (
         F.when(readable_time("start_time").isNull(), "start time missing or unreadable")
         .when(readable_time("stop_time").isNull(), "stop time missing or unreadable")
         .when(F.concat(*texts).rlike("[,\r\n]"), "comma or line break in a text field")
     )
+
+
+def _lines(trips: DataFrame) -> DataFrame:
+    # Each trip's file, line and sort keys.
     # Both readable time formats differ only in their separators.
     fields = [F.translate(name, "-T", "/ ") if name.endswith("_time") else F.col(name).cast("string") for name, _ in TRIP_FIELDS]
     line = F.concat_ws(",", *[F.coalesce(field, F.lit("")) for field in fields])
     name = F.concat(F.translate(F.substring("start_time", 1, 10), "/-", "__"), F.lit(".csv"))
-    return trips.select(
-        "*", reason.alias("reason"), line.alias("line"), name.alias("file_name"), readable_time("start_time").alias("started")
-    )
+    return trips.select("trip_id", line.alias("line"), name.alias("file_name"), readable_time("start_time").alias("started"))
 
 
 def write_daily_files(trips: DataFrame, folder: str) -> None:
@@ -46,10 +48,11 @@ def write_daily_files(trips: DataFrame, folder: str) -> None:
     complete.
     """
     spark = trips.sparkSession
-    rows = _with_lines(cut_lineage(trips))  # lines would double what is written here, and are quickly made
-    rows.filter("reason IS NOT NULL").select(*trips.columns, "reason").write.parquet(f"{folder}/{REJECTED}")
+    # Checked once, for both outputs. Lines would double what is written here, and are quickly made.
+    rows = cut_lineage(trips.select("*", _reason().alias("reason")))
+    rows.filter("reason IS NOT NULL").write.parquet(f"{folder}/{REJECTED}")
     (
-        rows.filter("reason IS NULL")
+        _lines(rows.filter("reason IS NULL"))
         .repartition("file_name")
         .sortWithinPartitions("file_name", "started", "trip_id")
         .select("file_name", "line")
